@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.plans import checks as C
+from strata.plans import reports as A
 from strata.plans import gold as G
 from strata.plans import silver as S
 from strata.sources.feeds import read_parquet_feed
@@ -249,3 +251,176 @@ def lookup_product_key(spark: SparkSession, source_dir: str) -> DataFrame:
 def lookup_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Layers(spark, source_dir)
     return G.lookup_customer_key(w.sales, w.dim_customers)
+
+
+# ---------------------------------------------------------------------------
+# data-quality checks
+# ---------------------------------------------------------------------------
+
+
+def check_customer_pk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_customer_pk(Layers(spark, source_dir).customers)
+
+
+def check_raw_customer_pk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_customer_pk(Layers(spark, source_dir).raw("crm_cust_info"))
+
+
+def check_name_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_name_spaces(Layers(spark, source_dir).customers)
+
+
+def check_raw_name_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_name_spaces(Layers(spark, source_dir).raw("crm_cust_info"))
+
+
+def profile_gender_marital(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.profile_gender_marital(Layers(spark, source_dir).customers)
+
+
+def check_product_pk(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_product_pk(Layers(spark, source_dir).products)
+
+
+def check_product_name_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_product_name_spaces(Layers(spark, source_dir).products)
+
+
+def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_product_cost(Layers(spark, source_dir).products)
+
+
+def profile_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.profile_product_line(Layers(spark, source_dir).products)
+
+
+def check_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_product_date_order(Layers(spark, source_dir).products)
+
+
+def check_raw_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_raw_order_dates(Layers(spark, source_dir).raw("crm_sales_details"))
+
+
+def check_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_sales_date_order(Layers(spark, source_dir).sales)
+
+
+def check_sales_date_order_intended(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_sales_date_order_intended(Layers(spark, source_dir).sales)
+
+
+def check_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_sales_consistency(Layers(spark, source_dir).raw("crm_sales_details"))
+
+
+def check_sales_consistency_intended(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_sales_consistency_intended(Layers(spark, source_dir).sales)
+
+
+def check_birthdate_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_birthdate_range(Layers(spark, source_dir).demographics)
+
+
+def profile_erp_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.profile_erp_gender(Layers(spark, source_dir).demographics)
+
+
+def profile_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.profile_country(Layers(spark, source_dir).locations)
+
+
+def check_category_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_category_spaces(Layers(spark, source_dir).categories)
+
+
+def profile_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.profile_maintenance(Layers(spark, source_dir).categories)
+
+
+def check_customer_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_customer_key_unique(Layers(spark, source_dir).dim_customers)
+
+
+def check_product_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.check_product_key_unique(Layers(spark, source_dir).dim_products)
+
+
+def check_fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return C.check_fact_orphans(w.fact_sales, w.dim_customers, w.dim_products)
+
+
+def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.duplicate_sales_lines(Layers(spark, source_dir).raw("crm_sales_details"))
+
+
+def sales_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.sales_repair_audit(Layers(spark, source_dir).raw("crm_sales_details"))
+
+
+def unknown_sales_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return C.unknown_sales_keys(w.sales, w.products, w.customers)
+
+
+# ---------------------------------------------------------------------------
+# reports
+# ---------------------------------------------------------------------------
+
+
+def customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return A.customer_behavior(w.fact_sales, w.dim_customers)
+
+
+def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return A.product_performance(w.fact_sales, w.dim_products)
+
+
+def sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.sales_trends(Layers(spark, source_dir).fact_sales)
+
+
+def as_of_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return A.as_of_product_version(w.sales, w.products)
+
+
+def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.customer_cohorts(Layers(spark, source_dir).sales)
+
+
+def sales_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return A.sales_by_country_month(w.fact_sales, w.dim_customers)
+
+
+def category_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return A.category_sales_rollup(w.fact_sales, w.dim_products)
+
+
+def customer_match_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return A.customer_match_rates(w.customers, w.demographics, w.locations)
+
+
+def top_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return A.top_customers_by_country(A.customer_behavior(w.fact_sales, w.dim_customers), w.dim_customers)
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.approx_distinct_customers_by_month(Layers(spark, source_dir).sales)
+
+
+def approx_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return A.approx_sales_quantiles(w.fact_sales, w.dim_products)
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = Layers(spark, source_dir)
+    return A.customer_segments(w.sales, w.customers, w.locations)

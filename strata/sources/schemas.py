@@ -10,72 +10,75 @@ from __future__ import annotations
 from pyspark.sql.types import (
     CharType,
     DataType,
+    DateType,
+    IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
     VarcharType,
-    _parse_datatype_string,
 )
 
 TEXT_LIMIT = 50
 
 
-def _ddl(text: str) -> StructType:
-    schema = _parse_datatype_string(text)
-    assert isinstance(schema, StructType)
-    return schema
+TEXT = VarcharType(TEXT_LIMIT)
+BIGINT, INT, DATE, TIMESTAMP_NTZ, STRING = LongType(), IntegerType(), DateType(), TimestampNTZType(), StringType()
 
 
-_T = f"VARCHAR({TEXT_LIMIT})"
+def _schema(*fields: tuple[str, DataType]) -> StructType:
+    return StructType([StructField(name, dtype, True) for name, dtype in fields])
+
 
 # Raw feeds, column order as delivered.
 BRONZE: dict[str, StructType] = {
-    "crm_cust_info": _ddl(
-        f"cst_id BIGINT, cst_key {_T}, cst_firstname {_T}, cst_lastname {_T}, "
-        f"cst_marital_status {_T}, cst_gndr {_T}, cst_create_date DATE"
+    "crm_cust_info": _schema(
+        ("cst_id", BIGINT), ("cst_key", TEXT), ("cst_firstname", TEXT), ("cst_lastname", TEXT),
+        ("cst_marital_status", TEXT), ("cst_gndr", TEXT), ("cst_create_date", DATE),
     ),
-    "crm_prd_info": _ddl(
-        f"prd_id BIGINT, prd_key {_T}, prd_nm {_T}, prd_cost INT, prd_line {_T}, "
-        "prd_start_dt TIMESTAMP_NTZ, prd_end_dt TIMESTAMP_NTZ"
+    "crm_prd_info": _schema(
+        ("prd_id", BIGINT), ("prd_key", TEXT), ("prd_nm", TEXT), ("prd_cost", INT), ("prd_line", TEXT),
+        ("prd_start_dt", TIMESTAMP_NTZ), ("prd_end_dt", TIMESTAMP_NTZ),
     ),
-    "crm_sales_details": _ddl(
-        f"sls_ord_num {_T}, sls_prd_key {_T}, sls_cust_id BIGINT, sls_order_dt INT, "
-        "sls_ship_dt INT, sls_due_dt INT, sls_sales INT, sls_quantity INT, sls_price INT"
+    "crm_sales_details": _schema(
+        ("sls_ord_num", TEXT), ("sls_prd_key", TEXT), ("sls_cust_id", BIGINT), ("sls_order_dt", INT),
+        ("sls_ship_dt", INT), ("sls_due_dt", INT), ("sls_sales", INT), ("sls_quantity", INT), ("sls_price", INT),
     ),
-    "erp_cust_az12": _ddl(f"cid {_T}, bdate DATE, gen {_T}"),
-    "erp_loc_a101": _ddl(f"cid {_T}, cntry {_T}"),
-    "erp_px_cat_g1v2": _ddl(f"id {_T}, cat {_T}, subcat {_T}, maintenance {_T}"),
+    "erp_cust_az12": _schema(("cid", TEXT), ("bdate", DATE), ("gen", TEXT)),
+    "erp_loc_a101": _schema(("cid", TEXT), ("cntry", TEXT)),
+    "erp_px_cat_g1v2": _schema(("id", TEXT), ("cat", TEXT), ("subcat", TEXT), ("maintenance", TEXT)),
 }
 
 SILVER: dict[str, StructType] = {
     "crm_cust_info": BRONZE["crm_cust_info"],
-    "crm_prd_info": _ddl(
-        f"prd_id BIGINT, cat_id {_T}, prd_key {_T}, prd_nm {_T}, prd_cost INT, "
-        f"prd_line {_T}, prd_start_dt DATE, prd_end_dt DATE"
+    "crm_prd_info": _schema(
+        ("prd_id", BIGINT), ("cat_id", TEXT), ("prd_key", TEXT), ("prd_nm", TEXT), ("prd_cost", INT),
+        ("prd_line", TEXT), ("prd_start_dt", DATE), ("prd_end_dt", DATE),
     ),
-    "crm_sales_details": _ddl(
-        f"sls_ord_num {_T}, sls_prd_key {_T}, sls_cust_id BIGINT, sls_order_dt DATE, "
-        "sls_ship_dt DATE, sls_due_dt DATE, sls_sales INT, sls_quantity INT, sls_price INT"
+    "crm_sales_details": _schema(
+        ("sls_ord_num", TEXT), ("sls_prd_key", TEXT), ("sls_cust_id", BIGINT), ("sls_order_dt", DATE),
+        ("sls_ship_dt", DATE), ("sls_due_dt", DATE), ("sls_sales", INT), ("sls_quantity", INT), ("sls_price", INT),
     ),
     "erp_cust_az12": BRONZE["erp_cust_az12"],
-    "erp_loc_a101": _ddl(f"cid {_T}, cntry {_T}, dwh_create_date TIMESTAMP_NTZ"),
+    "erp_loc_a101": _schema(("cid", TEXT), ("cntry", TEXT), ("dwh_create_date", TIMESTAMP_NTZ)),
     "erp_px_cat_g1v2": BRONZE["erp_px_cat_g1v2"],
 }
 
 GOLD: dict[str, StructType] = {
-    "dim_customers": _ddl(
-        "customer_key BIGINT, customer_id BIGINT, customer_number STRING, first_name STRING, "
-        "last_name STRING, country STRING, marital_status STRING, gender STRING, "
-        "birthdate DATE, create_date DATE"
+    "dim_customers": _schema(
+        ("customer_key", BIGINT), ("customer_id", BIGINT), ("customer_number", STRING), ("first_name", STRING),
+        ("last_name", STRING), ("country", STRING), ("marital_status", STRING), ("gender", STRING),
+        ("birthdate", DATE), ("create_date", DATE),
     ),
-    "dim_products": _ddl(
-        "product_key BIGINT, product_id BIGINT, product_number STRING, product_name STRING, "
-        "category_id STRING, category STRING, subcategory STRING, maintenance STRING, "
-        "cost INT, product_line STRING, start_date DATE"
+    "dim_products": _schema(
+        ("product_key", BIGINT), ("product_id", BIGINT), ("product_number", STRING), ("product_name", STRING),
+        ("category_id", STRING), ("category", STRING), ("subcategory", STRING), ("maintenance", STRING),
+        ("cost", INT), ("product_line", STRING), ("start_date", DATE),
     ),
-    "fact_sales": _ddl(
-        "order_number STRING, product_key BIGINT, customer_key BIGINT, order_date DATE, "
-        "shipping_date DATE, due_date DATE, sales_amount INT, quantity INT, price INT"
+    "fact_sales": _schema(
+        ("order_number", STRING), ("product_key", BIGINT), ("customer_key", BIGINT), ("order_date", DATE),
+        ("shipping_date", DATE), ("due_date", DATE), ("sales_amount", INT), ("quantity", INT), ("price", INT),
     ),
 }
 
