@@ -14,7 +14,10 @@ from strata.plans import checks as C
 from strata.plans import reports as A
 from strata.plans import gold as G
 from strata.plans import silver as S
-from strata.sources.feeds import read_parquet_feed
+from strata.plans import warehouse as W
+from strata.sources.feeds import read_parquet_feed, read_table
+from strata.sources.schemas import FEEDS
+from strata.sources.storage import new_workspace
 
 
 class Layers:
@@ -424,3 +427,82 @@ def approx_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Layers(spark, source_dir)
     return A.customer_segments(w.sales, w.customers, w.locations)
+
+
+# ---------------------------------------------------------------------------
+# stored layers
+# ---------------------------------------------------------------------------
+
+
+def source_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The six raw feeds of a source folder, read with their declared schemas."""
+    return {name: read_parquet_feed(spark, source_dir, name) for name in FEEDS}
+
+
+def new_warehouse(spark: SparkSession) -> W.Warehouse:
+    """An empty warehouse in a fresh folder under the session's shared scratch root."""
+    return W.Warehouse(spark, new_workspace(spark, "warehouse"))
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    return new_warehouse(spark).load_bronze(source_feeds(spark, source_dir))
+
+
+def typed_bronze_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = new_warehouse(spark)
+    wh.load_bronze(source_feeds(spark, source_dir))
+    return wh.layer_columns()
+
+
+def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = new_warehouse(spark)
+    wh.load_bronze(source_feeds(spark, source_dir))
+    return wh.load_silver()
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = new_warehouse(spark)
+    wh.load_bronze(source_feeds(spark, source_dir))
+    wh.load_silver()
+    return wh.publish_gold()
+
+
+def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = new_warehouse(spark)
+    wh.load_bronze(source_feeds(spark, source_dir))
+    wh.load_silver()
+    wh.publish_gold()
+    return wh.quality_report()
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return new_warehouse(spark).refresh(source_feeds(spark, source_dir))
+
+
+def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the raw sales table twice over; the stored table holds it exactly once."""
+    wh = new_warehouse(spark)
+    sales = read_parquet_feed(spark, source_dir, "crm_sales_details")
+    wh.replace_table("bronze", "crm_sales_details", sales)
+    return wh.replace_table("bronze", "crm_sales_details", sales)
+
+
+# ---------------------------------------------------------------------------
+# customer extracts
+# ---------------------------------------------------------------------------
+
+
+def parse_customer_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Parse the extract lines; rejected lines go to quarantine, accepted ones to bronze."""
+    wh = new_warehouse(spark)
+    wh.load_bronze(source_feeds(spark, source_dir), names=("crm_cust_info",))
+    return wh.ingest_customer_extract(read_table(spark, source_dir, "feed_lines"))
+
+
+def upsert_customers_from_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the extract to the stored silver customers (twice: the second changes nothing)."""
+    wh = new_warehouse(spark)
+    wh.silver.write(Layers(spark, source_dir).customers, "crm_cust_info")
+    lines = read_table(spark, source_dir, "feed_lines")
+    wh.apply_customer_extract(lines)
+    return wh.apply_customer_extract(lines)

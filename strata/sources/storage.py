@@ -169,12 +169,14 @@ class TableStore:
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
         """Write several tables, then commit one manifest naming all their versions."""
         paths = {name: self.write(df, name) for name, df in tables.items()}
-        manifest = self.spark.createDataFrame(
-            sorted(paths.items()), "table_name STRING, path STRING"
-        )
-        self.write(manifest.coalesce(1), _MANIFEST)
+        self.commit_manifest(paths)
         return paths
 
+    def commit_manifest(self, paths: Mapping[str, str]) -> None:
+        """Make the given table versions current together, in one commit."""
+        manifest = self.spark.createDataFrame(sorted(paths.items()), "table_name STRING, path STRING")
+        self.write(manifest.coalesce(1), _MANIFEST)
+
     def published(self) -> dict[str, str]:
         """Table name -> version path of the newest committed publication."""
         path = self.current_path(_MANIFEST)
@@ -188,3 +190,39 @@ class TableStore:
         if name not in paths:
             raise FileNotFoundError(f"table {name!r} is not published under {self.root}")
         return self.spark.read.parquet(paths[name])
+
+
+# ---------------------------------------------------------------------------
+# progress markers
+# ---------------------------------------------------------------------------
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create (or replace) a small marker file, written to a temporary name and renamed."""
+    fs, hpath = _fs(spark, path)
+    tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(hpath):
+        fs.delete(hpath, False)
+    fs.rename(tmp, hpath)
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(str(line))
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
