@@ -264,8 +264,18 @@ class Warehouse:
         return parsed.select("file", "line_no", *CUSTOMER_FIELDS, "rejected")
 
     def apply_customer_extract(self, lines: DataFrame) -> DataFrame:
-        """Upsert a parsed extract into the stored silver customers; returns the table."""
-        rows = cleanse_extract_rows(accepted_rows(parse_extract_lines(lines)))
+        """Upsert extract lines into the stored silver customers; returns the table.
+
+        Rejected lines are added to the silver quarantine table (once per file and
+        line), accepted rows replace or add customers. Applying the same lines again
+        leaves both tables with the same content.
+        """
+        parsed = parse_extract_lines(lines)
+        rejected = quarantine_rows(parsed)
+        if self.silver.current_path(QUARANTINE_TABLE) is not None:
+            rejected = self.silver.read(QUARANTINE_TABLE).unionByName(rejected).dropDuplicates(["file", "line_no"])
+        self.silver.write(rejected, QUARANTINE_TABLE)
+        rows = cleanse_extract_rows(accepted_rows(parsed))
         updated = upsert_customers(self.silver.read("crm_cust_info"), rows)
         self.silver.write(updated, "crm_cust_info")
         return public_columns(self.silver.read("crm_cust_info"))
