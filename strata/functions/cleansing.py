@@ -29,8 +29,7 @@ COUNTRY_NAMES = {"DE": "Germany", "US": "United States", "USA": "United States"}
 # Prefix the ERP system puts before some customer numbers.
 ERP_CUSTOMER_PREFIX = "NAS"
 
-# Integer dates are written as yyyyMMdd.
-INT_DATE_FORMAT = "yyyyMMdd"
+# Integer dates are written as yyyyMMdd: eight decimal digits.
 INT_DATE_DIGITS = 8
 
 
@@ -115,12 +114,25 @@ def parse_int_date(c: Column | str, strict: bool = False) -> Column:
 
     Only an integer whose decimal text has exactly eight characters and forms a real
     calendar date is parsed; anything else (0, NULL, negative values, other lengths,
-    impossible days) gives NULL. There is no range test. With ``strict=True`` an
-    eight-character value that is not a real date raises an error instead.
+    month 13, impossible days such as February 30) gives NULL. There is no range test.
+    With ``strict=True`` an eight-digit value that is not a real date raises an error.
+
+    The date is taken apart with integer arithmetic rather than formatted as text and
+    parsed, which keeps the rule a few arithmetic operations per row.
     """
-    text = col(c).cast("string")
-    parsed = F.to_date(text, INT_DATE_FORMAT) if strict else F.try_to_date(text, INT_DATE_FORMAT)
-    return F.when(F.length(text) == INT_DATE_DIGITS, parsed)
+    v = col(c)
+    eight_digits = v.between(10 ** (INT_DATE_DIGITS - 1), 10**INT_DATE_DIGITS - 1)
+    year = (v / 10000).cast("int")
+    month = ((v / 100).cast("int") % 100).cast("int")
+    day = (v % 100).cast("int")
+    month_ok = eight_digits & month.between(1, 12) & (day >= 1)
+    days_in_month = F.dayofmonth(F.last_day(F.when(month_ok, F.make_date(year, month, F.lit(1)))))
+    valid = month_ok & (day <= days_in_month)
+    parsed = F.when(valid, F.make_date(year, month, day))
+    if strict:
+        return F.when(eight_digits & ~F.coalesce(valid, F.lit(False)),
+                      F.raise_error(F.concat(F.lit("not a yyyyMMdd date: "), v.cast("string")))).otherwise(parsed)
+    return parsed
 
 
 def int_divide(a: Column | str, b: Column | str) -> Column:

@@ -109,3 +109,25 @@ def test_measure_repairs(spark):
 def test_int_divide_truncates_toward_zero(spark):
     df = spark.createDataFrame([(7, 2), (-7, 2), (7, -2), (-7, -2), (1, 0), (None, 3), (3, None)], "a INT, b INT")
     assert [r[0] for r in df.select(R.int_divide("a", "b")).collect()] == [3, -3, -3, 3, None, None, None]
+
+
+def test_int_dates_strict_raises_on_impossible_day(spark):
+    import pytest
+
+    ok = spark.createDataFrame([(20240229,), (0,), (123,)], "v INT")
+    assert [r[0] for r in ok.select(R.parse_int_date("v", strict=True)).collect()] == [dt.date(2024, 2, 29), None, None]
+    bad = spark.createDataFrame([(20230229,)], "v INT")
+    with pytest.raises(Exception, match="yyyyMMdd"):
+        bad.select(R.parse_int_date("v", strict=True)).collect()
+
+
+def test_int_dates_every_day_of_a_leap_cycle(spark):
+    # brute force: every integer of 1999-2001 and 2400 that looks like a date
+    values = [y * 10000 + m * 100 + d for y in (1999, 2000, 2001, 2400) for m in range(0, 14) for d in range(0, 33)]
+    got = _apply(spark, values, R.parse_int_date, "v INT")
+    for v, g in zip(values, got):
+        try:
+            expected = dt.date(v // 10000, v // 100 % 100, v % 100)
+        except ValueError:
+            expected = None
+        assert g == expected, v
