@@ -41,6 +41,18 @@ def measure(df: DataFrame) -> Size:
 
 
 def fits_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> bool:
+    """Whether ``df`` is small enough to broadcast, measured with bounded cost.
+
+    The row count comes first (for a stored table Spark answers it from file metadata);
+    only when that many rows could fit does a second aggregate sum the text bytes. So a
+    large table is turned down after a count, never after a full scan of its text.
+    """
+    rows = df.count()
+    min_width = _ROW_OVERHEAD + _FIXED_WIDTH * sum(
+        1 for f in df.schema.fields if not isinstance(f.dataType, (StringType, BinaryType))
+    )
+    if rows * min_width > limit:
+        return False
     return measure(df).bytes <= limit
 
 
