@@ -29,6 +29,40 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(feed_path(source_dir, name))
 
 
+# Where each feed lies in a delivery folder of comma-separated files.
+CSV_FEED_FILES = {
+    "crm_cust_info": "source_crm/cust_info.csv",
+    "crm_prd_info": "source_crm/prd_info.csv",
+    "crm_sales_details": "source_crm/sales_details.csv",
+    "erp_cust_az12": "source_erp/cust_az12.csv",
+    "erp_loc_a101": "source_erp/loc_a101.csv",
+    "erp_px_cat_g1v2": "source_erp/px_cat_g1v2.csv",
+}
+
+
+def read_csv_feeds(spark: SparkSession, delivery_dir: str) -> dict[str, DataFrame]:
+    """The six feeds of a delivery folder of comma-separated files."""
+    base = delivery_dir.rstrip("/")
+    return {name: read_csv_feed(spark, f"{base}/{rel}", name) for name, rel in CSV_FEED_FILES.items()}
+
+
+def write_csv_feed(df: DataFrame, path: str) -> None:
+    """Write a feed in the delivery format: header, no quoting, spaces kept, NULL as empty."""
+    (
+        df.write.mode("errorifexists")
+        .option("header", True)
+        .option("quote", "")
+        .option("escape", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "")
+        .option("emptyValue", "")
+        .option("dateFormat", "yyyy-MM-dd")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .csv(path)
+    )
+
+
 def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A comma-separated feed with one header line, bound to columns by position."""
     return (
@@ -39,6 +73,7 @@ def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .option("enforceSchema", True)
         .option("dateFormat", "yyyy-MM-dd")

@@ -133,3 +133,22 @@ def test_published_keys_agree(spark):
     fact_keys = {r[0] for r in fact.select("customer_key").where("customer_key IS NOT NULL").distinct().collect()}
     assert fact_keys <= keys
     assert sorted(keys) == list(range(1, len(keys) + 1))
+
+
+def test_csv_delivery_round_trip_loads_the_same_bronze(spark):
+    from strata.sources.feeds import CSV_FEED_FILES, read_csv_feeds, write_csv_feed
+
+    folder = new_workspace(spark, "test-delivery")
+    feeds = _feeds(spark, data_dir("odd"))
+    for name, rel in CSV_FEED_FILES.items():
+        write_csv_feed(feeds[name], f"{folder}/{rel}")
+    via_csv = Warehouse(spark, new_workspace(spark, "test-csv-bronze"))
+    via_parquet = Warehouse(spark, new_workspace(spark, "test-parquet-bronze"))
+    assert _rows(via_csv.load_bronze(read_csv_feeds(spark, folder))) == _rows(via_parquet.load_bronze(feeds))
+    for name in CSV_FEED_FILES:
+        # an empty text field means NULL in the delivery format
+        expected = via_parquet.bronze.read(name)
+        expected = expected.select(
+            *[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in expected.dtypes]
+        )
+        assert _rows(via_csv.bronze.read(name)) == _rows(expected), name
