@@ -66,3 +66,35 @@ def test_fact_shuffles_without_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "BroadcastExchange HashedRelationBroadcastMode(List(input[0, string" not in plan
     small = plan_text(gold.build_fact_sales(w.sales, w.dim_products, w.dim_customers), capsys)
     assert small.count("BroadcastHashJoin") >= 2
+
+
+def test_hot_lookup_key_is_split_when_not_broadcast(spark, capsys):
+    from pyspark.sql import functions as F
+
+    from strata.operators.joins import lookup
+
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # a third of the rows carry one key, like the busiest product of the sales lines
+        left = spark.range(0, 60000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 1000).alias("k"), "id"
+        )
+        right = spark.range(0, 1000).select(F.col("id").alias("rk"), (F.col("id") * 10).alias("v"))
+        joined = lookup(left, right, "k", "rk", broadcast_limit=None)
+        assert len(joined.collect()) == 60000
+        plan = plan_text(joined, capsys)
+        assert "isFinalPlan=true" in plan and "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
