@@ -15,9 +15,9 @@ LAZY_JOBS = [
 ]
 
 
-def plan_text(df, capsys) -> str:
+def plan_text(df, capsys, mode: str = "formatted") -> str:
     capsys.readouterr()
-    df.explain("formatted")
+    df.explain(mode)
     return capsys.readouterr().out
 
 
@@ -90,7 +90,7 @@ def test_hot_lookup_key_is_split_when_not_broadcast(spark, capsys):
         right = spark.range(0, 1000).select(F.col("id").alias("rk"), (F.col("id") * 10).alias("v"))
         joined = lookup(left, right, "k", "rk", broadcast_limit=None)
         assert len(joined.collect()) == 60000
-        plan = plan_text(joined, capsys)
+        plan = plan_text(joined, capsys, "simple")
         assert "isFinalPlan=true" in plan and "SortMergeJoin(skew=true)" in plan
     finally:
         for k, v in previous.items():
