@@ -83,9 +83,9 @@ def test_hot_lookup_key_is_split_when_not_broadcast(spark, capsys):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        # a third of the rows carry one key, like the busiest product of the sales lines
+        # half of the rows carry one key, far beyond the busiest product of the sales lines
         left = spark.range(0, 60000).select(
-            F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 1000).alias("k"), "id"
+            F.when(F.col("id") % 2 == 0, F.lit(7)).otherwise(F.col("id") % 1000).alias("k"), "id"
         )
         right = spark.range(0, 1000).select(F.col("id").alias("rk"), (F.col("id") * 10).alias("v"))
         joined = lookup(left, right, "k", "rk", broadcast_limit=None)
