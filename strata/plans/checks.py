@@ -96,11 +96,15 @@ def check_sales_date_order(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("sls_order_dt") != F.col("sls_ship_dt"))
 
 
+def ordered_late() -> F.Column:
+    """Ordered after shipping or after the due date (a NULL date decides nothing)."""
+    o = F.col("sls_order_dt")
+    return F.coalesce(o > F.col("sls_ship_dt"), F.lit(False)) | F.coalesce(o > F.col("sls_due_dt"), F.lit(False))
+
+
 def check_sales_date_order_intended(sales: DataFrame) -> DataFrame:
     """Lines ordered after they were shipped or after they were due."""
-    o = F.col("sls_order_dt")
-    late = F.coalesce(o > F.col("sls_ship_dt"), F.lit(False)) | F.coalesce(o > F.col("sls_due_dt"), F.lit(False))
-    return sales.where(late)
+    return sales.where(ordered_late())
 
 
 def _bad_triple(mismatch) -> F.Column:
@@ -110,6 +114,11 @@ def _bad_triple(mismatch) -> F.Column:
     return F.coalesce(missing | non_positive | mismatch, F.lit(False))
 
 
+def inconsistent_triple() -> F.Column:
+    """Missing or non-positive amount, quantity or price, or amount != quantity * price."""
+    return _bad_triple(F.col("sls_sales").cast("bigint") != F.col("sls_quantity").cast("bigint") * F.col("sls_price"))
+
+
 def _sorted_triples(df: DataFrame) -> DataFrame:
     return profile(df, _TRIPLE, sort=True)
 
@@ -122,8 +131,20 @@ def check_sales_consistency(raw_sales: DataFrame) -> DataFrame:
 
 def check_sales_consistency_intended(sales: DataFrame) -> DataFrame:
     """Cleaned triples that are missing, non-positive, or where amount != quantity * price."""
-    bad = _bad_triple(F.col("sls_sales").cast("bigint") != F.col("sls_quantity").cast("bigint") * F.col("sls_price"))
-    return _sorted_triples(sales.where(bad))
+    return _sorted_triples(sales.where(inconsistent_triple()))
+
+
+def silver_sales_violations(sales: DataFrame) -> DataFrame:
+    """Row counts of both silver sales checks from a single scan of the table.
+
+    One row: ``check_sales_date_order_intended`` (lines) and
+    ``check_sales_consistency_intended`` (distinct triples, NULL counting as a value).
+    """
+    triple = F.when(inconsistent_triple(), F.struct(*[F.col(c) for c in _TRIPLE]))
+    return sales.agg(
+        F.count_if(ordered_late()).alias("check_sales_date_order_intended"),
+        F.count_distinct(triple).alias("check_sales_consistency_intended"),
+    )
 
 
 def duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:

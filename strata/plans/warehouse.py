@@ -202,14 +202,20 @@ class Warehouse:
         }
 
     def quality_report(self) -> DataFrame:
-        """Violation counts of every check, computed in one job and stored as a table."""
+        """Violation counts of every check, computed in one job and stored as a table.
+
+        Each count is the row count of the same-named check; the two checks of the silver
+        sales table share one scan of it.
+        """
         frames = self.check_frames()
-        parts = [
-            frames[check].agg(F.count(F.lit(1)).alias("violations")).select(
-                F.lit(check).alias("check"), F.lit(table).alias("table_name"), "violations"
-            )
-            for check, table in QUALITY_CHECKS
-        ]
+        shared = C.silver_sales_violations(self.silver.read("crm_sales_details"))
+        parts = []
+        for check, table in QUALITY_CHECKS:
+            if check in shared.columns:
+                count = shared.select(F.col(check).alias("violations"))
+            else:
+                count = frames[check].agg(F.count(F.lit(1)).alias("violations"))
+            parts.append(count.select(F.lit(check).alias("check"), F.lit(table).alias("table_name"), "violations"))
         report = parts[0]
         for p in parts[1:]:
             report = report.unionByName(p)
