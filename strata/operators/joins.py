@@ -68,7 +68,9 @@ def lookup(
 
     Every right row with an equal key pairs with the left row, so repeated lookup keys
     multiply left rows. ``right`` is broadcast only if its measured size is within
-    ``broadcast_limit`` (``None`` never broadcasts).
+    ``broadcast_limit``. Measuring runs ``right``, so it suits stored or cheaply built
+    lookup tables; with ``None`` nothing is measured and the planner and adaptive
+    execution choose the join from their own size statistics.
     """
     lk = [left_on] if isinstance(left_on, str) else list(left_on)
     rk = [right_on] if isinstance(right_on, str) else list(right_on)

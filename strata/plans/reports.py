@@ -32,7 +32,7 @@ def _sum_long(c: str) -> Column:
     return F.sum(F.col(c).cast("bigint"))
 
 
-def customer_behavior(fact: DataFrame, dim_customers: DataFrame, broadcast_limit=DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def customer_behavior(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Orders, sales, units and first/last order date per customer dimension row."""
     per_key = fact.where(F.col("customer_key").isNotNull()).groupBy(F.col("customer_key").alias("_ck")).agg(
         F.count_distinct("order_number").alias("_orders"),
@@ -42,7 +42,8 @@ def customer_behavior(fact: DataFrame, dim_customers: DataFrame, broadcast_limit
         F.max("order_date").alias("last_order_date"),
     )
     dims = dim_customers.select("customer_key", "customer_id", "customer_number")
-    joined = lookup(dims, per_key, "customer_key", "_ck", broadcast_limit=broadcast_limit)
+    # both sides are customer-sized and the right one is computed: the planner decides
+    joined = lookup(dims, per_key, "customer_key", "_ck", broadcast_limit=None)
     return joined.select(
         "customer_key",
         "customer_id",
@@ -55,14 +56,14 @@ def customer_behavior(fact: DataFrame, dim_customers: DataFrame, broadcast_limit
     )
 
 
-def product_performance(fact: DataFrame, dim_products: DataFrame, broadcast_limit=DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Sales, units, margin at current cost and rank by sales within the category."""
     per_key = fact.where(F.col("product_key").isNotNull()).groupBy(F.col("product_key").alias("_pk")).agg(
         _sum_long("sales_amount").alias("_sales"),
         _sum_long("quantity").alias("_quantity"),
     )
     dims = dim_products.select("product_key", "product_number", "category", "cost")
-    joined = lookup(dims, per_key, "product_key", "_pk", broadcast_limit=broadcast_limit)
+    joined = lookup(dims, per_key, "product_key", "_pk", broadcast_limit=None)
     totals = joined.select(
         "product_key",
         "product_number",
@@ -313,7 +314,7 @@ def customer_segments(
         locations.groupBy(F.col("cid").alias("_lcid")).agg(F.min("cntry").alias("country"))
     )
     base = lookup(customers.select("cst_id", "cst_key"), country, "cst_key", "_lcid", broadcast_limit=broadcast_limit)
-    joined = lookup(base, per_customer, "cst_id", "_cid", broadcast_limit=broadcast_limit)
+    joined = lookup(base, per_customer, "cst_id", "_cid", broadcast_limit=None)
     measured = joined.select(
         F.col("cst_id").alias("customer_id"),
         "country",
