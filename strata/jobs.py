@@ -424,6 +424,14 @@ def approx_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.approx_sales_quantiles(w.fact_sales, w.dim_products)
 
 
+def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.order_fulfilment_times(Layers(spark, source_dir).sales)
+
+
+def product_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.product_version_history(Layers(spark, source_dir).products)
+
+
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     w = Layers(spark, source_dir)
     return A.customer_segments(w.sales, w.customers, w.locations)

@@ -272,6 +272,60 @@ def approx_sales_quantiles(
     )
 
 
+def order_fulfilment_times(sales: DataFrame) -> DataFrame:
+    """Shipping lead times per order month, to monitor delivery performance.
+
+    Over cleaned lines with an order date: ``lines``; ``shipped_lines`` with a ship date;
+    ``avg_days_to_ship`` and ``max_days_to_ship`` from order to shipping over those;
+    ``late_lines`` shipped after their due date; ``shipped_before_order`` with a ship
+    date before the order date. One aggregation grouped by month.
+    """
+    o, sh, due = F.col("sls_order_dt"), F.col("sls_ship_dt"), F.col("sls_due_dt")
+    days = F.datediff(sh, o)
+    return (
+        sales.where(o.isNotNull())
+        .groupBy(month_start(o).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(sh).alias("shipped_lines"),
+            F.avg(days).alias("avg_days_to_ship"),
+            F.max(days).alias("max_days_to_ship"),
+            F.count_if(sh > due).alias("late_lines"),
+            F.count_if(sh < o).alias("shipped_before_order"),
+        )
+    )
+
+
+def product_version_history(products: DataFrame) -> DataFrame:
+    """Per product number: versions, categories, first and latest start, cost change.
+
+    Over cleaned product versions grouped by product number (a number listed under two
+    category codes counts once): ``versions``; ``categories`` (distinct category ids);
+    ``first_start_date`` and ``latest_start_date``; ``first_cost`` and ``latest_cost``,
+    the costs of the first and last version in order of start date, version id and
+    cost (NULLs first). One aggregation: the first and last versions are struct minima
+    and maxima, so no window is needed.
+    """
+    ranked = F.struct("prd_start_dt", "prd_id", "prd_cost")
+    agg = products.groupBy("prd_key").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_distinct("cat_id").alias("categories"),
+        F.min("prd_start_dt").alias("first_start_date"),
+        F.max("prd_start_dt").alias("latest_start_date"),
+        F.min(ranked).alias("_first"),
+        F.max(ranked).alias("_last"),
+    )
+    return agg.select(
+        F.col("prd_key").alias("product_number"),
+        "versions",
+        "categories",
+        "first_start_date",
+        "latest_start_date",
+        F.col("_first.prd_cost").alias("first_cost"),
+        F.col("_last.prd_cost").alias("latest_cost"),
+    )
+
+
 # Segments from recency and frequency scores (1 = weakest quartile, 4 = strongest).
 SEGMENT_RULES = (
     ("champions", "r_score >= 4 AND f_score >= 4"),
@@ -441,3 +495,23 @@ r AS (SELECT *, rank() OVER (PARTITION BY country ORDER BY total_sales DESC) AS
 SELECT country, customer_id, total_sales, CAST(sales_rank AS INTEGER) AS sales_rank FROM r
 WHERE sales_rank <= {TOP_CUSTOMERS_PER_COUNTRY}
 """
+
+ORDER_FULFILMENT_TIMES_SQL = f"""{_W}
+SELECT date_trunc('month', sls_order_dt)::DATE AS month, count(*) AS lines, count(sls_ship_dt) AS shipped_lines,
+       avg(sls_ship_dt - sls_order_dt) AS avg_days_to_ship, max(sls_ship_dt - sls_order_dt) AS max_days_to_ship,
+       count(*) FILTER (WHERE sls_ship_dt > sls_due_dt) AS late_lines,
+       count(*) FILTER (WHERE sls_ship_dt < sls_order_dt) AS shipped_before_order
+FROM ss WHERE sls_order_dt IS NOT NULL GROUP BY 1
+"""
+
+PRODUCT_VERSION_HISTORY_SQL = f"""{_W},
+r AS (SELECT *, row_number() OVER (PARTITION BY prd_key ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST,
+                                   prd_cost NULLS FIRST) AS a,
+                row_number() OVER (PARTITION BY prd_key ORDER BY prd_start_dt DESC NULLS LAST, prd_id DESC NULLS LAST,
+                                   prd_cost DESC NULLS LAST) AS z
+      FROM sp)
+SELECT prd_key AS product_number, count(*) AS versions, count(DISTINCT cat_id) AS categories,
+       min(prd_start_dt) AS first_start_date, max(prd_start_dt) AS latest_start_date,
+       max(CASE WHEN a = 1 THEN prd_cost END) AS first_cost, max(CASE WHEN z = 1 THEN prd_cost END) AS latest_cost
+FROM r GROUP BY prd_key
+"""

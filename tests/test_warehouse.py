@@ -96,8 +96,8 @@ def test_header_only_csv_gives_empty_table(spark):
 
 def test_refresh_resumes_after_failure_and_reruns_change_nothing(spark, monkeypatch):
     feeds = _feeds(spark, data_dir("sf0.001"))
-    reference = Warehouse(spark, new_workspace(spark, "test-ref")).refresh(feeds)
-    expected = _rows(reference)
+    uninterrupted = Warehouse(spark, new_workspace(spark, "test-once")).refresh(feeds)
+    expected = _rows(uninterrupted)
 
     wh = Warehouse(spark, new_workspace(spark, "test-restart"))
     original = Warehouse.publish_gold
