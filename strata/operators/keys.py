@@ -24,22 +24,24 @@ _OFFSET = "_offset"
 _POSITION_BITS = 33
 
 
-def ascending(columns: Sequence[str]) -> list[Column]:
-    """Ascending order with NULLs first, as the warehouse sorts everywhere."""
-    return [F.col(c).asc_nulls_first() for c in columns]
+def ascending(columns: Sequence[str | Column]) -> list[Column]:
+    """Sort expressions: names sort ascending with NULLs first, as the warehouse sorts
+    everywhere; columns given as sort expressions (``F.col(c).desc()``) keep theirs."""
+    return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in columns]
 
 
 def dense_keys(
     df: DataFrame,
-    order: Sequence[str],
+    order: Sequence[str | Column],
     key: str,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``key``: the 1-based position of each row in ascending ``order`` (NULLs first).
+    """Add ``key``: the 1-based position of each row in ``order``.
 
-    Append enough columns to ``order`` to make it total if the numbering must be
-    repeatable; rows equal in every ordering column take consecutive keys in some order.
-    The key is a ``BIGINT`` and forms exactly 1..N.
+    ``order`` holds column names (ascending, NULLs first) or sort expressions. Append
+    enough columns to make it total if the numbering must be repeatable; rows equal in
+    every ordering column take consecutive keys in some order. The key is a ``BIGINT``
+    and forms exactly 1..N.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)

@@ -4,25 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.sequence import DEFAULT_MAX_WINDOW_ROWS, with_next_value
 
-def next_start_end_date(
-    key: str | Sequence[str],
+
+def with_end_dates(
+    df: DataFrame,
+    key: str,
     start: str,
-    tie_break: Sequence[str] = (),
-) -> Column:
-    """Inclusive end date of each version: one day before the next version's start.
+    tie_break: Sequence[str],
+    out: str,
+    max_window_rows: int = DEFAULT_MAX_WINDOW_ROWS,
+) -> DataFrame:
+    """Add ``out``: the inclusive end date of each version, one day before the next starts.
 
-    Versions sharing ``key`` are ordered by ``start`` then ``tie_break`` (ascending,
-    NULLs first); the last version gets NULL. Two versions starting on the same day
-    give the first an end before its start, which the date-order check reports.
+    Versions sharing ``key`` (NULL keys form one group) are ordered by ``start`` then
+    ``tie_break`` (ascending, NULLs first); the last version gets NULL. Two versions
+    starting on the same day give the first an end before its start, which the
+    date-order check reports. A key with very many versions is spread over many tasks
+    (see :func:`strata.operators.sequence.with_next_value`).
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    order = [F.col(c).asc_nulls_first() for c in [start, *tie_break]]
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return F.date_sub(F.lead(F.col(start)).over(w).cast("date"), 1)
+    nxt = with_next_value(df, [key], [start, *tie_break], start, "_next_start", max_window_rows)
+    return nxt.withColumn(out, F.date_sub(F.col("_next_start").cast("date"), 1)).drop("_next_start")
 
 
 def match_version(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleansing import month_start
 from strata.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast, lookup
+from strata.operators.sequence import largest_group, with_rank
 from strata.operators.versions import match_version
 from strata.plans import gold as G
 from strata.plans import silver as S
@@ -72,15 +73,17 @@ def product_performance(fact: DataFrame, dim_products: DataFrame) -> DataFrame:
         F.coalesce(F.col("_quantity"), F.lit(0)).cast("bigint").alias("total_quantity"),
         "cost",
     )
-    by_sales = Window.partitionBy("category").orderBy(F.col("total_sales").desc())
-    return totals.select(
+    # one row per dimension row: the dimension tells the largest category
+    ranked = with_rank(totals, ["category"], ["total_sales"], "sales_rank", descending=True,
+                       largest=largest_group(dim_products, ["category"]))
+    return ranked.select(
         "product_key",
         "product_number",
         "category",
         "total_sales",
         "total_quantity",
         (F.col("total_sales") - F.col("total_quantity") * F.col("cost")).cast("bigint").alias("margin"),
-        F.rank().over(by_sales).cast("int").alias("sales_rank"),
+        "sales_rank",
     )
 
 

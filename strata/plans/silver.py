@@ -6,7 +6,8 @@ values (never another rule's output) and the whole table is cleaned in one pass:
 * customers - drop missing ids, keep one record per id, trim names, decode codes
   (the only build that shuffles: one aggregation on the customer id);
 * products - split the raw key, default the cost, decode the line, derive end dates
-  from the next version (one window partitioned by the raw key);
+  from the next version of the same raw key (a window, or a spread-out plan when one
+  key holds very many versions);
 * sales - parse integer dates, repair amount and price (no shuffle);
 * demographics, locations, categories - projections (no shuffle).
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import cleansing as R
 from strata.operators.dedup import keep_one
-from strata.operators.versions import next_start_end_date
+from strata.operators.versions import with_end_dates
 
 # Cut-off for "future" dates and the load time stamped on locations, unless given.
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -67,7 +68,8 @@ def clean_customers(raw: DataFrame, keep: str = "first") -> DataFrame:
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
-    return raw.select(
+    ended = with_end_dates(raw, "prd_key", "prd_start_dt", PRODUCT_VERSION_TIE_BREAK, "_end_date")
+    return ended.select(
         "prd_id",
         R.category_id("prd_key").alias("cat_id"),
         R.product_number("prd_key").alias("prd_key"),
@@ -75,7 +77,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
         R.default_zero("prd_cost").alias("prd_cost"),
         R.decode_product_line("prd_line").alias("prd_line"),
         R.date_part("prd_start_dt").alias("prd_start_dt"),
-        next_start_end_date("prd_key", "prd_start_dt", PRODUCT_VERSION_TIE_BREAK).alias("prd_end_dt"),
+        F.col("_end_date").alias("prd_end_dt"),
     )
 
 
@@ -224,12 +226,8 @@ def checked_birthdates(raw_demographics: DataFrame, as_of: dt.date = DEFAULT_AS_
 
 
 def product_end_dates(raw_products: DataFrame) -> DataFrame:
-    return raw_products.select(
-        "prd_id",
-        "prd_key",
-        R.date_part("prd_start_dt").alias("start_date"),
-        next_start_end_date("prd_key", "prd_start_dt", PRODUCT_VERSION_TIE_BREAK).alias("end_date"),
-    )
+    ended = with_end_dates(raw_products, "prd_key", "prd_start_dt", PRODUCT_VERSION_TIE_BREAK, "end_date")
+    return ended.select("prd_id", "prd_key", R.date_part("prd_start_dt").alias("start_date"), "end_date")
 
 
 # ---------------------------------------------------------------------------

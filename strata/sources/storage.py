@@ -197,18 +197,26 @@ class TableStore:
 # ---------------------------------------------------------------------------
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small marker file, written to a temporary name and renamed."""
+def write_marker(spark: SparkSession, path: str, text: str = "") -> bool:
+    """Create a small marker file unless it exists; returns whether this call made it.
+
+    The text is written to a temporary name first and renamed, so a reader never sees
+    a partial marker. An existing marker is left as it is (only the temporary file made
+    here is removed).
+    """
     fs, hpath = _fs(spark, path)
+    if fs.exists(hpath):
+        return False
     tmp = spark._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if fs.rename(tmp, hpath):
+        return True
+    fs.delete(tmp, False)
+    return False
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

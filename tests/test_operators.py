@@ -9,7 +9,7 @@ from strata.operators.dedup import keep_one
 from strata.operators.joins import fits_broadcast, lookup, measure
 from strata.operators.keys import dense_keys
 from strata.operators.quality import duplicate_keys, missing_match, profile, untrimmed_rows
-from strata.operators.versions import match_version, next_start_end_date
+from strata.operators.versions import match_version, with_end_dates
 
 
 def test_keep_one_earliest_with_null_first(spark):
@@ -95,12 +95,13 @@ def test_missing_match_flags(spark):
     assert got == sorted([(1, False), (1, False), (2, True), (None, True)], key=str)
 
 
-def test_version_end_dates_and_as_of_match(spark):
+@pytest.mark.parametrize("max_window_rows", [0, 10**9])
+def test_version_end_dates_and_as_of_match(spark, max_window_rows):
     versions = spark.createDataFrame(
         [("P", "2011-07-01", 1), ("P", "2012-07-01", 2), ("P", "2013-07-01", 3), ("Q", "2012-07-01", 4), ("Q", "2012-07-01", 5)],
         "key STRING, start STRING, id INT",
     ).select("key", F.to_date("start").alias("start"), "id")
-    ended = versions.select("key", "id", "start", next_start_end_date("key", "start", ["id"]).alias("end"))
+    ended = with_end_dates(versions, "key", "start", ["id"], "end", max_window_rows).select("key", "id", "start", "end")
     ends = {r.id: (str(r.end) if r.end else None) for r in ended.collect()}
     assert ends == {1: "2012-06-30", 2: "2013-06-30", 3: None, 4: "2012-06-30", 5: None}
     events = spark.createDataFrame([("P", "2012-01-01"), ("P", "2020-01-01"), ("P", None), ("Z", "2012-01-01")], "k STRING, d STRING")
