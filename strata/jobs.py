@@ -487,6 +487,12 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return new_warehouse(spark).refresh(source_feeds(spark, source_dir))
 
 
+def load_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP locations stamped with the run's load time (as the silver location build does)."""
+    raw = read_parquet_feed(spark, source_dir, "erp_loc_a101")
+    return raw.select("cid", "cntry", S.load_stamp(S.DEFAULT_LOAD_TIME).alias("dwh_create_date"))
+
+
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the raw sales table twice over; the stored table holds it exactly once."""
     wh = new_warehouse(spark)

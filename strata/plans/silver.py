@@ -103,11 +103,16 @@ def clean_demographics(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
     )
 
 
+def load_stamp(load_time: dt.datetime) -> F.Column:
+    """The load time of a run as a timestamp without time zone, the same for every row."""
+    return F.lit(load_time).cast("timestamp_ntz")
+
+
 def clean_locations(raw: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     return raw.select(
         R.strip_separators("cid").alias("cid"),
         R.normalize_country("cntry").alias("cntry"),
-        F.lit(load_time).cast("timestamp_ntz").alias("dwh_create_date"),
+        load_stamp(load_time).alias("dwh_create_date"),
     )
 
 
@@ -370,3 +375,7 @@ PRODUCT_END_DATES_SQL = (
     f"SELECT prd_id, prd_key, CAST(prd_start_dt AS DATE) AS start_date, {_END_DATE_SQL} AS end_date "
     "FROM crm_prd_info"
 )
+
+LOAD_TIMESTAMP_SQL = (
+    f"SELECT cid, cntry, TIMESTAMP '{DEFAULT_LOAD_TIME.isoformat(sep=' ')}' AS dwh_create_date FROM erp_loc_a101"
+)

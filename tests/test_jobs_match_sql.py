@@ -58,6 +58,7 @@ SQL = {
     "quality_report": warehouse.QUALITY_REPORT_SQL,
     "refresh_warehouse": warehouse.QUALITY_REPORT_SQL,
     "full_refresh": warehouse.FULL_REFRESH_SQL,
+    "load_timestamp": silver.LOAD_TIMESTAMP_SQL,
 }
 for _module in (checks, reports):
     for _name in dir(_module):
