@@ -152,3 +152,27 @@ def test_csv_delivery_round_trip_loads_the_same_bronze(spark):
             *[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in expected.dtypes]
         )
         assert _rows(via_csv.bronze.read(name)) == _rows(expected), name
+
+
+def test_silver_load_stops_at_failing_table(spark, monkeypatch):
+    from strata.plans import silver
+
+    wh = Warehouse(spark, new_workspace(spark, "test-silver-stop"))
+    wh.load_bronze(_feeds(spark, data_dir("sf0.001")))
+    wh.load_silver()
+    before = {name: wh.silver.current_path(name) for name in wh.silver_builds()}
+    original = silver.clean_sales
+
+    def failing(raw, *args, **kwargs):
+        cleaned = original(raw, *args, **kwargs)
+        return cleaned.withColumn("sls_sales", F.raise_error(F.lit("sales build failed")).cast("int"))
+
+    monkeypatch.setattr(silver, "clean_sales", failing)
+    with pytest.raises(Exception, match="sales build failed"):
+        wh.load_silver()
+    after = {name: wh.silver.current_path(name) for name in wh.silver_builds()}
+    assert after["crm_cust_info"] != before["crm_cust_info"]
+    assert after["crm_prd_info"] != before["crm_prd_info"]
+    for name in ("crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"):
+        assert after[name] == before[name]
+    assert wh.silver.read("crm_sales_details").count() == 7037
