@@ -176,3 +176,28 @@ def test_silver_load_stops_at_failing_table(spark, monkeypatch):
     for name in ("crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"):
         assert after[name] == before[name]
     assert wh.silver.read("crm_sales_details").count() == 7037
+
+
+def test_gold_is_repeatable_and_fact_rows_follow_lookup_matches(spark):
+    import collections
+
+    wh = Warehouse(spark, new_workspace(spark, "test-invariants"))
+    wh.load_bronze(_feeds(spark, data_dir("sf0.001")))
+    wh.load_silver()
+    wh.publish_gold()
+    first = {name: _rows(wh.gold_table(name)) for name in ("dim_customers", "dim_products", "fact_sales")}
+    wh.publish_gold()
+    second = {name: _rows(wh.gold_table(name)) for name in ("dim_customers", "dim_products", "fact_sales")}
+    assert first == second
+
+    products = collections.Counter(r.product_number for r in wh.gold_table("dim_products").collect())
+    customers = collections.Counter(r.customer_id for r in wh.gold_table("dim_customers").collect())
+    sales = wh.silver.read("crm_sales_details").select("sls_prd_key", "sls_cust_id", "sls_sales").collect()
+    expected_rows = sum(max(products.get(s.sls_prd_key, 0), 1) * max(customers.get(s.sls_cust_id, 0), 1) for s in sales)
+    expected_total = sum(
+        (s.sls_sales or 0) * max(products.get(s.sls_prd_key, 0), 1) * max(customers.get(s.sls_cust_id, 0), 1)
+        for s in sales
+    )
+    fact = wh.gold_table("fact_sales")
+    assert fact.count() == expected_rows
+    assert fact.agg(F.sum("sales_amount")).collect()[0][0] == expected_total
