@@ -29,13 +29,27 @@ def duplicate_keys(
     return counted.where(bad)
 
 
-def untrimmed_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows where any of ``columns`` has a leading or trailing space (NULLs never count)."""
+def untrimmed_any(columns: Sequence[str]) -> Column:
+    """True where any of ``columns`` has a leading or trailing space (NULLs never count)."""
     cond: Column | None = None
     for c in columns:
         test = F.coalesce(_untrimmed(c), F.lit(False))
         cond = test if cond is None else cond | test
-    return df.where(cond)
+    return cond
+
+
+def untrimmed_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows where any of ``columns`` has a leading or trailing space (NULLs never count)."""
+    return df.where(untrimmed_any(columns))
+
+
+def distinct_count(columns: Sequence[str], where: Column | None = None) -> Column:
+    """Aggregate: number of distinct combinations of ``columns``, NULL counting as a value.
+
+    With ``where``, only rows meeting it count. Equals the row count of :func:`profile`.
+    """
+    combo = F.struct(*[F.col(c) for c in columns])
+    return F.count_distinct(combo if where is None else F.when(where, combo))
 
 
 def profile(df: DataFrame, columns: Sequence[str], sort: bool = False) -> DataFrame:

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from strata.functions import cleansing as R
 from strata.operators.joins import DEFAULT_BROADCAST_LIMIT, lookup
-from strata.operators.quality import duplicate_keys, missing_match, outside, profile, untrimmed_rows
+from strata.operators.quality import (
+    distinct_count,
+    duplicate_keys,
+    missing_match,
+    outside,
+    profile,
+    untrimmed_any,
+    untrimmed_rows,
+)
 from strata.plans import gold as G
 from strata.plans import silver as S
 
@@ -64,9 +72,17 @@ def check_product_name_spaces(products: DataFrame) -> DataFrame:
     return untrimmed_rows(products, ["prd_nm"]).select("prd_nm")
 
 
+def bad_cost() -> F.Column:
+    return (F.col("prd_cost") < 0) | F.col("prd_cost").isNull()
+
+
+def ends_before_start() -> F.Column:
+    return F.coalesce(F.col("prd_start_dt") > F.col("prd_end_dt"), F.lit(False))
+
+
 def check_product_cost(products: DataFrame) -> DataFrame:
     """Negative or missing costs; zero passes."""
-    return products.where((F.col("prd_cost") < 0) | F.col("prd_cost").isNull()).select("prd_cost")
+    return products.where(bad_cost()).select("prd_cost")
 
 
 def profile_product_line(products: DataFrame) -> DataFrame:
@@ -75,7 +91,7 @@ def profile_product_line(products: DataFrame) -> DataFrame:
 
 def check_product_date_order(products: DataFrame) -> DataFrame:
     """Versions that start after they end."""
-    return products.where(F.col("prd_start_dt") > F.col("prd_end_dt"))
+    return products.where(ends_before_start())
 
 
 # ---------------------------------------------------------------------------
@@ -83,12 +99,14 @@ def check_product_date_order(products: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def raw_order_date_outside() -> F.Column:
+    return F.coalesce(outside(F.col("sls_order_dt"), *RAW_ORDER_DATE_RANGE), F.lit(False))
+
+
 def check_raw_order_dates(raw_sales: DataFrame) -> DataFrame:
     """Raw integer order dates outside the plausible range; 0 is shown as NULL."""
     c = F.col("sls_order_dt")
-    return raw_sales.where(outside(c, *RAW_ORDER_DATE_RANGE)).select(
-        F.nullif(c, F.lit(0)).alias("sls_order_dt")
-    )
+    return raw_sales.where(raw_order_date_outside()).select(F.nullif(c, F.lit(0)).alias("sls_order_dt"))
 
 
 def check_sales_date_order(sales: DataFrame) -> DataFrame:
@@ -213,9 +231,12 @@ def unknown_sales_keys(
 # ---------------------------------------------------------------------------
 
 
+def implausible_birthdate(as_of: dt.date) -> F.Column:
+    return F.coalesce(outside(F.col("bdate"), F.lit(EARLIEST_BIRTHDATE), F.lit(as_of)), F.lit(False))
+
+
 def check_birthdate_range(demographics: DataFrame, as_of: dt.date = S.DEFAULT_AS_OF) -> DataFrame:
-    c = F.col("bdate")
-    return profile(demographics.where(outside(c, F.lit(EARLIEST_BIRTHDATE), F.lit(as_of))), ["bdate"])
+    return profile(demographics.where(implausible_birthdate(as_of)), ["bdate"])
 
 
 def profile_erp_gender(demographics: DataFrame) -> DataFrame:
@@ -226,8 +247,11 @@ def profile_country(locations: DataFrame) -> DataFrame:
     return profile(locations, ["cntry"], sort=True)
 
 
+CATEGORY_TEXT = ["cat", "subcat", "maintenance"]
+
+
 def check_category_spaces(categories: DataFrame) -> DataFrame:
-    return untrimmed_rows(categories, ["cat", "subcat", "maintenance"]).select("id", "cat", "subcat", "maintenance")
+    return untrimmed_rows(categories, CATEGORY_TEXT).select("id", "cat", "subcat", "maintenance")
 
 
 def profile_maintenance(categories: DataFrame) -> DataFrame:
@@ -256,6 +280,64 @@ def check_fact_orphans(fact: DataFrame, dim_customers: DataFrame, dim_products:
     )
 
 
+# ---------------------------------------------------------------------------
+# violation counts, one aggregation per table
+# ---------------------------------------------------------------------------
+
+
+def _count(df: DataFrame, name: str) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias(name))
+
+
+def violation_counts(
+    customers: DataFrame,
+    products: DataFrame,
+    raw_sales: DataFrame,
+    sales: DataFrame,
+    demographics: DataFrame,
+    locations: DataFrame,
+    categories: DataFrame,
+    dim_customers: DataFrame,
+    dim_products: DataFrame,
+    fact: DataFrame,
+    as_of: dt.date = S.DEFAULT_AS_OF,
+) -> list[DataFrame]:
+    """One-row DataFrames whose columns are check names and row counts of those checks.
+
+    Row rules and profiles of one table share one aggregation (``count_if`` and distinct
+    counts); key checks group by their key; the orphan check joins. Each count equals the
+    row count of the check of the same name.
+    """
+    return [
+        customers.agg(
+            F.count_if(untrimmed_any(["cst_firstname"])).alias("check_name_spaces"),
+            distinct_count(["cst_gndr", "cst_marital_status"]).alias("profile_gender_marital"),
+        ),
+        _count(check_customer_pk(customers), "check_customer_pk"),
+        products.agg(
+            F.count_if(untrimmed_any(["prd_nm"])).alias("check_product_name_spaces"),
+            F.count_if(bad_cost()).alias("check_product_cost"),
+            distinct_count(["prd_line"]).alias("profile_product_line"),
+            F.count_if(ends_before_start()).alias("check_product_date_order"),
+        ),
+        _count(check_product_pk(products), "check_product_pk"),
+        raw_sales.agg(F.count_if(raw_order_date_outside()).alias("check_raw_order_dates")),
+        silver_sales_violations(sales),
+        demographics.agg(
+            distinct_count(["bdate"], implausible_birthdate(as_of)).alias("check_birthdate_range"),
+            distinct_count(["gen"]).alias("profile_erp_gender"),
+        ),
+        locations.agg(distinct_count(["cntry"]).alias("profile_country")),
+        categories.agg(
+            F.count_if(untrimmed_any(CATEGORY_TEXT)).alias("check_category_spaces"),
+            distinct_count(["maintenance"]).alias("profile_maintenance"),
+        ),
+        _count(check_customer_key_unique(dim_customers), "check_customer_key_unique"),
+        _count(check_product_key_unique(dim_products), "check_product_key_unique"),
+        _count(check_fact_orphans(fact, dim_customers, dim_products), "check_fact_orphans"),
+    ]
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the results (DuckDB)
 # ---------------------------------------------------------------------------

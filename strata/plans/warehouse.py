@@ -173,53 +173,31 @@ class Warehouse:
 
     # -- quality report -------------------------------------------------------
 
-    def check_frames(self) -> dict[str, DataFrame]:
-        """The result rows of every check of the report, over the stored layers."""
-        s, g = self.silver.read, self.gold_table
-        cust, prod, sales = s("crm_cust_info"), s("crm_prd_info"), s("crm_sales_details")
-        demo, loc, cats = s("erp_cust_az12"), s("erp_loc_a101"), s("erp_px_cat_g1v2")
-        dim_c, dim_p, fact = g("dim_customers"), g("dim_products"), g("fact_sales")
-        return {
-            "check_customer_pk": C.check_customer_pk(cust),
-            "check_name_spaces": C.check_name_spaces(cust),
-            "profile_gender_marital": C.profile_gender_marital(cust),
-            "check_product_pk": C.check_product_pk(prod),
-            "check_product_name_spaces": C.check_product_name_spaces(prod),
-            "check_product_cost": C.check_product_cost(prod),
-            "profile_product_line": C.profile_product_line(prod),
-            "check_product_date_order": C.check_product_date_order(prod),
-            "check_raw_order_dates": C.check_raw_order_dates(self.bronze.read("crm_sales_details")),
-            "check_sales_date_order_intended": C.check_sales_date_order_intended(sales),
-            "check_sales_consistency_intended": C.check_sales_consistency_intended(sales),
-            "check_birthdate_range": C.check_birthdate_range(demo, self.as_of),
-            "profile_erp_gender": C.profile_erp_gender(demo),
-            "profile_country": C.profile_country(loc),
-            "check_category_spaces": C.check_category_spaces(cats),
-            "profile_maintenance": C.profile_maintenance(cats),
-            "check_customer_key_unique": C.check_customer_key_unique(dim_c),
-            "check_product_key_unique": C.check_product_key_unique(dim_p),
-            "check_fact_orphans": C.check_fact_orphans(fact, dim_c, dim_p),
-        }
-
     def quality_report(self) -> DataFrame:
         """Violation counts of every check, computed in one job and stored as a table.
 
-        Each count is the row count of the same-named check; the two checks of the silver
-        sales table share one scan of it.
+        Each count equals the row count of the same-named check. The checks of one table
+        share one aggregation (see :func:`strata.plans.checks.violation_counts`), so each
+        table is scanned once or twice instead of once per check.
         """
-        frames = self.check_frames()
-        shared = C.silver_sales_violations(self.silver.read("crm_sales_details"))
-        parts = []
-        for check, table in QUALITY_CHECKS:
-            if check in shared.columns:
-                count = shared.select(F.col(check).alias("violations"))
-            else:
-                count = frames[check].agg(F.count(F.lit(1)).alias("violations"))
-            parts.append(count.select(F.lit(check).alias("check"), F.lit(table).alias("table_name"), "violations"))
-        report = parts[0]
-        for p in parts[1:]:
-            report = report.unionByName(p)
-        self.reports.write(report.coalesce(1), REPORT_TABLE)
+        s, g = self.silver.read, self.gold_table
+        parts = C.violation_counts(
+            s("crm_cust_info"), s("crm_prd_info"), self.bronze.read("crm_sales_details"),
+            s("crm_sales_details"), s("erp_cust_az12"), s("erp_loc_a101"), s("erp_px_cat_g1v2"),
+            g("dim_customers"), g("dim_products"), g("fact_sales"), self.as_of,
+        )
+        table_of = dict(QUALITY_CHECKS)
+        order_of = {check: i for i, (check, _) in enumerate(QUALITY_CHECKS)}
+        rows = None
+        for part in parts:
+            long = part.unpivot([], part.columns, "check", "violations").select(
+                "check", F.col("violations").cast("bigint").alias("violations")
+            )
+            rows = long if rows is None else rows.unionByName(long)
+        table_col = F.create_map(*[F.lit(x) for pair in table_of.items() for x in pair])[F.col("check")]
+        order_col = F.create_map(*[F.lit(x) for pair in order_of.items() for x in pair])[F.col("check")]
+        report = rows.select("check", table_col.alias("table_name"), "violations", order_col.alias("_order"))
+        self.reports.write(report.coalesce(1).sortWithinPartitions("_order").drop("_order"), REPORT_TABLE)
         return self.reports.read(REPORT_TABLE)
 
     # -- the whole refresh ----------------------------------------------------
