@@ -89,34 +89,42 @@ class Layers:
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned CRM customers: one record per id (earliest creation), names trimmed, codes decoded."""
     return Layers(spark, source_dir).customers
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned product versions: key split, cost defaulted, line decoded, end dates derived."""
     return Layers(spark, source_dir).products
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned sales lines: integer dates parsed, amount and price repaired from the raw values."""
     return Layers(spark, source_dir).sales
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned ERP demographics: ids aligned with CRM numbers, future birth dates blanked, gender decoded."""
     return Layers(spark, source_dir).demographics
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned ERP locations: id hyphens removed, country codes named, load time stamped."""
     return Layers(spark, source_dir).locations
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP product categories, copied unchanged."""
     return Layers(spark, source_dir).categories
 
 
 def current_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current version of every raw product key (no end date)."""
     return S.current_products(Layers(spark, source_dir).products)
 
 
 def business_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned sales lines under the business column names."""
     return S.business_names(Layers(spark, source_dir).sales)
 
 
@@ -126,78 +134,97 @@ def business_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def drop_null_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw CRM customers that carry an id."""
     return S.drop_null_keys(Layers(spark, source_dir).raw("crm_cust_info"))
 
 
 def trim_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customer names with outer spaces removed."""
     return S.trim_names(Layers(spark, source_dir).raw("crm_cust_info"))
 
 
 def decode_marital_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw marital-status codes next to their labels."""
     return S.marital_status_labels(Layers(spark, source_dir).raw("crm_cust_info"))
 
 
 def decode_crm_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw CRM gender codes next to their labels."""
     return S.crm_gender_labels(Layers(spark, source_dir).raw("crm_cust_info"))
 
 
 def decode_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product-line codes next to their labels."""
     return S.product_line_labels(Layers(spark, source_dir).raw("crm_prd_info"))
 
 
 def decode_erp_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw ERP gender values next to their labels."""
     return S.erp_gender_labels(Layers(spark, source_dir).raw("erp_cust_az12"))
 
 
 def normalize_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw country values next to the cleaned country names."""
     return S.country_names(Layers(spark, source_dir).raw("erp_loc_a101"))
 
 
 def derive_category_id(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product keys next to their category ids."""
     return S.category_ids(Layers(spark, source_dir).raw("crm_prd_info"))
 
 
 def derive_product_number(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product keys next to the product numbers sales use."""
     return S.product_numbers(Layers(spark, source_dir).raw("crm_prd_info"))
 
 
 def default_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product costs next to the cost with NULL replaced by 0."""
     return S.default_costs(Layers(spark, source_dir).raw("crm_prd_info"))
 
 
 def truncate_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw product start timestamps next to their dates."""
     return S.start_dates(Layers(spark, source_dir).raw("crm_prd_info"))
 
 
 def parse_int_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw integer order, ship and due dates next to the parsed dates."""
     return S.parsed_sales_dates(Layers(spark, source_dir).raw("crm_sales_details"))
 
 
 def repair_sales_amount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales measures next to the repaired amount."""
     return S.repaired_amounts(Layers(spark, source_dir).raw("crm_sales_details"))
 
 
 def repair_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales measures next to the repaired unit price."""
     return S.repaired_prices(Layers(spark, source_dir).raw("crm_sales_details"))
 
 
 def strip_id_prefix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP demographic ids next to the customer numbers they stand for."""
     return S.demographic_customer_numbers(Layers(spark, source_dir).raw("erp_cust_az12"))
 
 
 def strip_id_separators(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ERP location ids next to the customer numbers they stand for."""
     return S.location_customer_numbers(Layers(spark, source_dir).raw("erp_loc_a101"))
 
 
 def null_future_birthdates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw birth dates next to the checked birth dates."""
     return S.checked_birthdates(Layers(spark, source_dir).raw("erp_cust_az12"))
 
 
 def dedup_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The kept raw record per customer id (earliest creation date)."""
     return S.dedup_customers(Layers(spark, source_dir).raw("crm_cust_info"))
 
 
 def product_end_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions with the end date derived from the next version of the raw key."""
     return S.product_end_dates(Layers(spark, source_dir).raw("crm_prd_info"))
 
 
@@ -207,51 +234,62 @@ def product_end_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned customers with their matching ERP demographics rows."""
     w = Layers(spark, source_dir)
     return G.join_demographics(w.customers, w.demographics)
 
 
 def join_location(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned customers with the country of their matching ERP location rows."""
     w = Layers(spark, source_dir)
     return G.join_location(w.customers, w.locations)
 
 
 def join_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned product versions with their matching category rows."""
     w = Layers(spark, source_dir)
     return G.join_category(w.products, w.categories)
 
 
 def resolve_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer gender from CRM, falling back to ERP."""
     w = Layers(spark, source_dir)
     return G.resolve_gender(w.customers, w.demographics)
 
 
 def customer_surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense keys 1..N of the cleaned customers, by customer id."""
     return G.customer_surrogate_key(Layers(spark, source_dir).customers)
 
 
 def product_surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense keys 1..N of the current product versions, by start date and product number."""
     return G.product_surrogate_key(Layers(spark, source_dir).products)
 
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension of the star schema."""
     return Layers(spark, source_dir).dim_customers
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension of the star schema."""
     return Layers(spark, source_dir).dim_products
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact of the star schema."""
     return Layers(spark, source_dir).fact_sales
 
 
 def lookup_product_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sales line with the product key of its current product version."""
     w = Layers(spark, source_dir)
     return G.lookup_product_key(w.sales, w.dim_products)
 
 
 def lookup_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sales line with its customer key."""
     w = Layers(spark, source_dir)
     return G.lookup_customer_key(w.sales, w.dim_customers)
 
@@ -262,107 +300,136 @@ def lookup_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_customer_pk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned customer ids that are NULL or repeated (empty on a correct build)."""
     return C.check_customer_pk(Layers(spark, source_dir).customers)
 
 
 def check_raw_customer_pk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customer ids that are NULL or repeated, before cleaning."""
     return C.check_customer_pk(Layers(spark, source_dir).raw("crm_cust_info"))
 
 
 def check_name_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned first names with outer spaces (empty on a correct build)."""
     return C.check_name_spaces(Layers(spark, source_dir).customers)
 
 
 def check_raw_name_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw first names with outer spaces."""
     return C.check_name_spaces(Layers(spark, source_dir).raw("crm_cust_info"))
 
 
 def profile_gender_marital(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct gender and marital-status pairs of cleaned customers."""
     return C.profile_gender_marital(Layers(spark, source_dir).customers)
 
 
 def check_product_pk(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product version ids that are NULL or repeated."""
     return C.check_product_pk(Layers(spark, source_dir).products)
 
 
 def check_product_name_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product names with outer spaces."""
     return C.check_product_name_spaces(Layers(spark, source_dir).products)
 
 
 def check_product_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions with a negative or missing cost."""
     return C.check_product_cost(Layers(spark, source_dir).products)
 
 
 def profile_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct product-line labels."""
     return C.profile_product_line(Layers(spark, source_dir).products)
 
 
 def check_product_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions that end before they start."""
     return C.check_product_date_order(Layers(spark, source_dir).products)
 
 
 def check_raw_order_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order dates outside 19000101..20500101 (0 shown as NULL)."""
     return C.check_raw_order_dates(Layers(spark, source_dir).raw("crm_sales_details"))
 
 
 def check_sales_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose order date differs from the ship date (the check as originally written)."""
     return C.check_sales_date_order(Layers(spark, source_dir).sales)
 
 
 def check_sales_date_order_intended(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines ordered after shipping or after the due date."""
     return C.check_sales_date_order_intended(Layers(spark, source_dir).sales)
 
 
 def check_sales_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw measure triples that are missing, non-positive or whose amount differs from the quantity.
+
+    This is the check as originally written (price left out).
+    """
     return C.check_sales_consistency(Layers(spark, source_dir).raw("crm_sales_details"))
 
 
 def check_sales_consistency_intended(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned measure triples that are missing, non-positive or inconsistent."""
     return C.check_sales_consistency_intended(Layers(spark, source_dir).sales)
 
 
 def check_birthdate_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct implausible birth dates (before 1924 or after the as-of date)."""
     return C.check_birthdate_range(Layers(spark, source_dir).demographics)
 
 
 def profile_erp_gender(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct cleaned ERP gender labels."""
     return C.profile_erp_gender(Layers(spark, source_dir).demographics)
 
 
 def profile_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct cleaned countries, sorted."""
     return C.profile_country(Layers(spark, source_dir).locations)
 
 
 def check_category_spaces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category rows with outer spaces in their text."""
     return C.check_category_spaces(Layers(spark, source_dir).categories)
 
 
 def profile_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct maintenance flags."""
     return C.profile_maintenance(Layers(spark, source_dir).categories)
 
 
 def check_customer_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer keys that occur more than once in the dimension."""
     return C.check_customer_key_unique(Layers(spark, source_dir).dim_customers)
 
 
 def check_product_key_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product keys that occur more than once in the dimension."""
     return C.check_product_key_unique(Layers(spark, source_dir).dim_products)
 
 
 def check_fact_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows without a matching customer or product."""
     w = Layers(spark, source_dir)
     return C.check_fact_orphans(w.fact_sales, w.dim_customers, w.dim_products)
 
 
 def duplicate_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines delivered more than once, with their copy counts."""
     return C.duplicate_sales_lines(Layers(spark, source_dir).raw("crm_sales_details"))
 
 
 def sales_repair_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many raw sales lines each cleaning rule changed."""
     return C.sales_repair_audit(Layers(spark, source_dir).raw("crm_sales_details"))
 
 
 def unknown_sales_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product numbers and customer ids in sales that the cleaned tables do not know."""
     w = Layers(spark, source_dir)
     return C.unknown_sales_keys(w.sales, w.products, w.customers)
 
@@ -373,66 +440,80 @@ def unknown_sales_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, sales, units and first/last order date per customer."""
     w = Layers(spark, source_dir)
     return A.customer_behavior(w.fact_sales, w.dim_customers)
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, units, margin and rank in category per current product."""
     w = Layers(spark, source_dir)
     return A.product_performance(w.fact_sales, w.dim_products)
 
 
 def sales_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales with change on the previous month and a running total."""
     return A.sales_trends(Layers(spark, source_dir).fact_sales)
 
 
 def as_of_product_version(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sales line matched to the product version valid on its order date."""
     w = Layers(spark, source_dir)
     return A.as_of_product_version(w.sales, w.products)
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active customers per first-purchase month and months since."""
     return A.customer_cohorts(Layers(spark, source_dir).sales)
 
 
 def sales_by_country_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales and buying customers per country."""
     w = Layers(spark, source_dir)
     return A.sales_by_country_month(w.fact_sales, w.dim_customers)
 
 
 def category_sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and units by category and subcategory with subtotals and a total."""
     w = Layers(spark, source_dir)
     return A.category_sales_rollup(w.fact_sales, w.dim_products)
 
 
 def customer_match_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well CRM customer numbers line up with the ERP tables."""
     w = Layers(spark, source_dir)
     return A.customer_match_rates(w.customers, w.demographics, w.locations)
 
 
 def top_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three best customers by sales in each country, ties included."""
     w = Layers(spark, source_dir)
     return A.top_customers_by_country(A.customer_behavior(w.fact_sales, w.dim_customers), w.dim_customers)
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per month."""
     return A.approx_distinct_customers_by_month(Layers(spark, source_dir).sales)
 
 
 def approx_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of line amounts per category."""
     w = Layers(spark, source_dir)
     return A.approx_sales_quantiles(w.fact_sales, w.dim_products)
 
 
 def order_fulfilment_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipping lead times per order month."""
     return A.order_fulfilment_times(Layers(spark, source_dir).sales)
 
 
 def product_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions, categories, start dates and cost change per product number."""
     return A.product_version_history(Layers(spark, source_dir).products)
 
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency/frequency/monetary segments of the cleaned customers."""
     w = Layers(spark, source_dir)
     return A.customer_segments(w.sales, w.customers, w.locations)
 
@@ -453,22 +534,26 @@ def new_warehouse(spark: SparkSession) -> W.Warehouse:
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the six feeds into typed bronze tables of a new warehouse; row counts."""
     return new_warehouse(spark).load_bronze(source_feeds(spark, source_dir))
 
 
 def typed_bronze_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load bronze and list its declared column types and text limits."""
     wh = new_warehouse(spark)
     wh.load_bronze(source_feeds(spark, source_dir))
     return wh.layer_columns()
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load bronze, then rebuild the six silver tables; row counts."""
     wh = new_warehouse(spark)
     wh.load_bronze(source_feeds(spark, source_dir))
     return wh.load_silver()
 
 
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load bronze and silver, then publish the star schema; row counts."""
     wh = new_warehouse(spark)
     wh.load_bronze(source_feeds(spark, source_dir))
     wh.load_silver()
@@ -476,6 +561,7 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all layers, then count the violations of every check."""
     wh = new_warehouse(spark)
     wh.load_bronze(source_feeds(spark, source_dir))
     wh.load_silver()
@@ -484,6 +570,7 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole refresh, bronze to quality report, in a new warehouse."""
     return new_warehouse(spark).refresh(source_feeds(spark, source_dir))
 
 

@@ -201,3 +201,11 @@ def test_gold_is_repeatable_and_fact_rows_follow_lookup_matches(spark):
     fact = wh.gold_table("fact_sales")
     assert fact.count() == expected_rows
     assert fact.agg(F.sum("sales_amount")).collect()[0][0] == expected_total
+
+
+def test_command_line_runs_a_job(spark):
+    import strata.__main__ as cli
+
+    out = new_workspace(spark, "test-cli")
+    assert cli.main(["job", "sales_trends", data_dir("sf0.001"), out]) == 0
+    assert _rows(spark.read.parquet(out)) == _rows(jobs.sales_trends(spark, data_dir("sf0.001")))
