@@ -76,8 +76,12 @@ def bad_cost() -> F.Column:
     return (F.col("prd_cost") < 0) | F.col("prd_cost").isNull()
 
 
+# Predicates of the row checks. A NULL result counts as "no violation" both in a filter
+# and in count_if, and a plain comparison still reaches the Parquet scan as a pushed filter.
+
+
 def ends_before_start() -> F.Column:
-    return F.coalesce(F.col("prd_start_dt") > F.col("prd_end_dt"), F.lit(False))
+    return F.col("prd_start_dt") > F.col("prd_end_dt")
 
 
 def check_product_cost(products: DataFrame) -> DataFrame:
@@ -100,7 +104,7 @@ def check_product_date_order(products: DataFrame) -> DataFrame:
 
 
 def raw_order_date_outside() -> F.Column:
-    return F.coalesce(outside(F.col("sls_order_dt"), *RAW_ORDER_DATE_RANGE), F.lit(False))
+    return outside(F.col("sls_order_dt"), *RAW_ORDER_DATE_RANGE)
 
 
 def check_raw_order_dates(raw_sales: DataFrame) -> DataFrame:
@@ -232,7 +236,7 @@ def unknown_sales_keys(
 
 
 def implausible_birthdate(as_of: dt.date) -> F.Column:
-    return F.coalesce(outside(F.col("bdate"), F.lit(EARLIEST_BIRTHDATE), F.lit(as_of)), F.lit(False))
+    return outside(F.col("bdate"), F.lit(EARLIEST_BIRTHDATE), F.lit(as_of))
 
 
 def check_birthdate_range(demographics: DataFrame, as_of: dt.date = S.DEFAULT_AS_OF) -> DataFrame:
