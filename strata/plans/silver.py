@@ -104,8 +104,11 @@ def clean_demographics(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
 
 
 def load_stamp(load_time: dt.datetime) -> F.Column:
-    """The load time of a run as a timestamp without time zone, the same for every row."""
-    return F.lit(load_time).cast("timestamp_ntz")
+    """The load time of a run as a timestamp without time zone, the same for every row.
+
+    Built from its text, so the session's time zone cannot shift it.
+    """
+    return F.lit(load_time.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def clean_locations(raw: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:

@@ -131,3 +131,16 @@ def test_int_dates_every_day_of_a_leap_cycle(spark):
         except ValueError:
             expected = None
         assert g == expected, v
+
+
+def test_load_stamp_ignores_session_time_zone(spark):
+    from strata.plans.silver import load_stamp
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = spark.range(1).select(load_stamp(dt.datetime(2025, 1, 1, 0, 0, 0)).alias("t")).collect()[0].t
+            assert got == dt.datetime(2025, 1, 1, 0, 0, 0), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
