@@ -254,14 +254,19 @@ class Warehouse:
         line), accepted rows replace or add customers. Applying the same lines again
         leaves both tables with the same content.
         """
-        parsed = parse_extract_lines(lines)
-        rejected = quarantine_rows(parsed)
-        if self.silver.current_path(QUARANTINE_TABLE) is not None:
-            rejected = self.silver.read(QUARANTINE_TABLE).unionByName(rejected).dropDuplicates(["file", "line_no"])
-        self.silver.write(rejected, QUARANTINE_TABLE)
-        rows = cleanse_extract_rows(accepted_rows(parsed))
-        updated = upsert_customers(self.silver.read("crm_cust_info"), rows)
-        self.silver.write(updated, "crm_cust_info")
+        # the parsed lines feed two writes; keep them instead of parsing twice
+        parsed = parse_extract_lines(lines).persist()
+        try:
+            rejected = quarantine_rows(parsed)
+            if self.silver.current_path(QUARANTINE_TABLE) is not None:
+                previous = self.silver.read(QUARANTINE_TABLE)
+                rejected = previous.unionByName(rejected).dropDuplicates(["file", "line_no"])
+            self.silver.write(rejected, QUARANTINE_TABLE)
+            rows = cleanse_extract_rows(accepted_rows(parsed))
+            updated = upsert_customers(self.silver.read("crm_cust_info"), rows)
+            self.silver.write(updated, "crm_cust_info")
+        finally:
+            parsed.unpersist()
         return public_columns(self.silver.read("crm_cust_info"))
 
     def replace_table(self, layer: str, name: str, df: DataFrame) -> DataFrame:
