@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, BinaryType
 
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# Partitions over which left rows with a NULL join key are spread in a shuffle join.
+NULL_KEY_SALTS = 1024
+_NULL_SALT = "_null_key_salt"
 # bytes per non-text value, and per-row overhead of Spark's row format
 _FIXED_WIDTH = 8
 _ROW_OVERHEAD = 16
@@ -71,13 +74,33 @@ def lookup(
     ``broadcast_limit``. Measuring runs ``right``, so it suits stored or cheaply built
     lookup tables; with ``None`` nothing is measured and the planner and adaptive
     execution choose the join from their own size statistics.
+
+    In a shuffle join every left row with a NULL key would hash to the same partition;
+    a second join key (0 for keyed rows, a salt taken from a hash of the row for rows
+    with a NULL key) spreads those rows over ``NULL_KEY_SALTS`` partitions. They still
+    never match, as NULL equals nothing.
     """
     lk = [left_on] if isinstance(left_on, str) else list(left_on)
     rk = [right_on] if isinstance(right_on, str) else list(right_on)
     if broadcast_limit is not None and fits_broadcast(right, broadcast_limit):
         right = F.broadcast(right)
-    cond = [left[a] == right[b] for a, b in zip(lk, rk)]
-    return left.join(right, cond, how)
+        cond = [left[a] == right[b] for a, b in zip(lk, rk)]
+        return left.join(right, cond, how)
+    if how not in ("left", "left_outer", "left_anti", "inner", "left_semi"):
+        return left.join(right, [left[a] == right[b] for a, b in zip(lk, rk)], how)
+    any_null = F.lit(False)
+    for a in lk:
+        any_null = any_null | F.col(a).isNull()
+    salt = F.when(any_null, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(NULL_KEY_SALTS))).otherwise(
+        F.lit(0).cast("bigint")
+    )
+    salted = left.withColumn(_NULL_SALT, salt)
+    # zero for every lookup row; written as an expression of the key so the optimizer
+    # keeps it as a join key (a literal would be folded into a filter)
+    keyed = right.withColumn(_NULL_SALT, F.pmod(F.xxhash64(*[F.col(b) for b in rk]), F.lit(1)))
+    cond = [salted[a] == keyed[b] for a, b in zip(lk, rk)] + [salted[_NULL_SALT] == keyed[_NULL_SALT]]
+    joined = salted.join(keyed, cond, how)
+    return joined.drop(salted[_NULL_SALT]).drop(_NULL_SALT) if how not in ("left_anti", "left_semi") else joined.drop(_NULL_SALT)
 
 
 def key_flags(df: DataFrame, key: str, flag: str) -> DataFrame:

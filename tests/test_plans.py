@@ -98,3 +98,28 @@ def test_hot_lookup_key_is_split_when_not_broadcast(spark, capsys):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_null_lookup_keys_spread_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from strata.operators.joins import lookup
+
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # a third of the rows have no key, like sales lines without a known customer
+        left = spark.range(0, 30000).select(
+            F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id") % 100).alias("k"), "id"
+        )
+        right = spark.range(0, 100).select(F.col("id").alias("rk"), (F.col("id") * 10).alias("v"))
+        joined = lookup(left, right, "k", "rk", broadcast_limit=None)
+        assert joined.where("v IS NULL").count() == 10000 and joined.count() == 30000
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(sizes) < 10000
+        assert lookup(left, right, "k", "rk", how="left_anti", broadcast_limit=None).count() == 10000
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
