@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cleansing import untrimmed as _untrimmed
+from strata.operators.joins import lookup
 
 
 def duplicate_keys(
@@ -69,7 +70,8 @@ def missing_match(df: DataFrame, key: str, keys: DataFrame, key_col: str, flag:
     """Add boolean ``flag``: whether ``df[key]`` matches no value of ``keys[key_col]``.
 
     A NULL key never matches. ``keys`` is reduced to its distinct non-NULL values
-    before the join, so repeated keys cannot multiply rows.
+    before the join, so repeated keys cannot multiply rows; the join is a
+    :func:`strata.operators.joins.lookup` (measured broadcast, NULL keys spread).
     """
     present = "_present_" + flag
     distinct_keys = (
@@ -78,5 +80,5 @@ def missing_match(df: DataFrame, key: str, keys: DataFrame, key_col: str, flag:
         .distinct()
         .withColumn(present, F.lit(True))
     )
-    joined = df.join(distinct_keys, df[key] == distinct_keys[present + "_k"], "left")
+    joined = lookup(df, distinct_keys, key, present + "_k")
     return joined.withColumn(flag, F.col(present).isNull()).drop(present, present + "_k")
