@@ -55,6 +55,7 @@ def dedup_customers(raw: DataFrame, keep: str = "first") -> DataFrame:
 
 
 def clean_customers(raw: DataFrame, keep: str = "first") -> DataFrame:
+    """Silver customers: one record per id, names trimmed, codes decoded."""
     kept = dedup_customers(raw, keep)
     return kept.select(
         "cst_id",
@@ -68,6 +69,7 @@ def clean_customers(raw: DataFrame, keep: str = "first") -> DataFrame:
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
+    """Silver product versions: key split, cost defaulted, line decoded, end dates derived."""
     ended = with_end_dates(raw, "prd_key", "prd_start_dt", PRODUCT_VERSION_TIE_BREAK, "_end_date")
     return ended.select(
         "prd_id",
@@ -82,6 +84,7 @@ def clean_products(raw: DataFrame) -> DataFrame:
 
 
 def clean_sales(raw: DataFrame, strict_dates: bool = False, fill_null_price: bool = False) -> DataFrame:
+    """Silver sales lines: dates parsed, amount and price repaired from the raw values."""
     return raw.select(
         "sls_ord_num",
         "sls_prd_key",
@@ -96,6 +99,7 @@ def clean_sales(raw: DataFrame, strict_dates: bool = False, fill_null_price: boo
 
 
 def clean_demographics(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Silver demographics: ids aligned, future birth dates blanked, gender decoded."""
     return raw.select(
         R.strip_prefix("cid").alias("cid"),
         R.null_after("bdate", as_of).alias("bdate"),
@@ -112,6 +116,7 @@ def load_stamp(load_time: dt.datetime) -> F.Column:
 
 
 def clean_locations(raw: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Silver locations: id hyphens removed, countries named, load time stamped."""
     return raw.select(
         R.strip_separators("cid").alias("cid"),
         R.normalize_country("cntry").alias("cntry"),
@@ -120,6 +125,7 @@ def clean_locations(raw: DataFrame, load_time: dt.datetime = DEFAULT_LOAD_TIME)
 
 
 def copy_categories(raw: DataFrame) -> DataFrame:
+    """Silver categories: the four columns unchanged."""
     return raw.select("id", "cat", "subcat", "maintenance")
 
 
@@ -149,10 +155,12 @@ def business_names(silver_sales: DataFrame) -> DataFrame:
 
 
 def drop_null_keys(raw_customers: DataFrame) -> DataFrame:
+    """Raw customers with an id; every other row unchanged."""
     return raw_customers.where(F.col("cst_id").isNotNull())
 
 
 def trim_names(raw_customers: DataFrame) -> DataFrame:
+    """Raw customers with outer spaces removed from first and last name (the key is not trimmed)."""
     return raw_customers.select(
         "cst_id", "cst_key",
         R.trim_spaces("cst_firstname").alias("cst_firstname"),
@@ -161,44 +169,54 @@ def trim_names(raw_customers: DataFrame) -> DataFrame:
 
 
 def marital_status_labels(raw_customers: DataFrame) -> DataFrame:
+    """Raw marital-status codes next to their labels."""
     return raw_customers.select(
         "cst_id", "cst_marital_status", R.decode_marital_status("cst_marital_status").alias("marital_status")
     )
 
 
 def crm_gender_labels(raw_customers: DataFrame) -> DataFrame:
+    """Raw CRM gender codes next to their labels."""
     return raw_customers.select("cst_id", "cst_gndr", R.decode_crm_gender("cst_gndr").alias("gender"))
 
 
 def product_line_labels(raw_products: DataFrame) -> DataFrame:
+    """Raw product-line codes next to their labels."""
     return raw_products.select("prd_id", "prd_line", R.decode_product_line("prd_line").alias("product_line"))
 
 
 def erp_gender_labels(raw_demographics: DataFrame) -> DataFrame:
+    """Raw ERP gender values next to their labels."""
     return raw_demographics.select("cid", "gen", R.decode_erp_gender("gen").alias("gender"))
 
 
 def country_names(raw_locations: DataFrame) -> DataFrame:
+    """Raw country values next to the normalised names."""
     return raw_locations.select("cid", "cntry", R.normalize_country("cntry").alias("country"))
 
 
 def category_ids(raw_products: DataFrame) -> DataFrame:
+    """Raw product keys next to their category ids."""
     return raw_products.select("prd_id", "prd_key", R.category_id("prd_key").alias("cat_id"))
 
 
 def product_numbers(raw_products: DataFrame) -> DataFrame:
+    """Raw product keys next to their product numbers."""
     return raw_products.select("prd_id", "prd_key", R.product_number("prd_key").alias("product_number"))
 
 
 def default_costs(raw_products: DataFrame) -> DataFrame:
+    """Raw costs next to the cost with NULL replaced by 0."""
     return raw_products.select("prd_id", "prd_cost", R.default_zero("prd_cost").alias("cost"))
 
 
 def start_dates(raw_products: DataFrame) -> DataFrame:
+    """Raw start timestamps next to their calendar dates."""
     return raw_products.select("prd_id", "prd_start_dt", R.date_part("prd_start_dt").alias("start_date"))
 
 
 def parsed_sales_dates(raw_sales: DataFrame, strict: bool = False) -> DataFrame:
+    """Raw integer dates next to the parsed dates (NULL when invalid)."""
     return raw_sales.select(
         "sls_ord_num", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
         R.parse_int_date("sls_order_dt", strict).alias("order_date"),
@@ -208,6 +226,7 @@ def parsed_sales_dates(raw_sales: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def repaired_amounts(raw_sales: DataFrame) -> DataFrame:
+    """Raw measures next to the repaired sales amount."""
     return raw_sales.select(
         "sls_ord_num", "sls_sales", "sls_quantity", "sls_price",
         R.repair_sales_amount("sls_sales", "sls_quantity", "sls_price").alias("sales_amount"),
@@ -215,6 +234,7 @@ def repaired_amounts(raw_sales: DataFrame) -> DataFrame:
 
 
 def repaired_prices(raw_sales: DataFrame, fill_null_price: bool = False) -> DataFrame:
+    """Raw measures next to the repaired unit price."""
     return raw_sales.select(
         "sls_ord_num", "sls_sales", "sls_quantity", "sls_price",
         R.repair_price("sls_sales", "sls_quantity", "sls_price", fill_null_price).alias("price"),
@@ -222,18 +242,22 @@ def repaired_prices(raw_sales: DataFrame, fill_null_price: bool = False) -> Data
 
 
 def demographic_customer_numbers(raw_demographics: DataFrame) -> DataFrame:
+    """ERP demographic ids next to the customer numbers they stand for."""
     return raw_demographics.select("cid", R.strip_prefix("cid").alias("customer_number"))
 
 
 def location_customer_numbers(raw_locations: DataFrame) -> DataFrame:
+    """ERP location ids next to the customer numbers they stand for."""
     return raw_locations.select("cid", R.strip_separators("cid").alias("customer_number"))
 
 
 def checked_birthdates(raw_demographics: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Raw birth dates next to the birth dates with future ones blanked."""
     return raw_demographics.select("cid", "bdate", R.null_after("bdate", as_of).alias("birthdate"))
 
 
 def product_end_dates(raw_products: DataFrame) -> DataFrame:
+    """Product versions with their start date and derived end date."""
     ended = with_end_dates(raw_products, "prd_key", "prd_start_dt", PRODUCT_VERSION_TIE_BREAK, "end_date")
     return ended.select("prd_id", "prd_key", R.date_part("prd_start_dt").alias("start_date"), "end_date")
 
