@@ -194,7 +194,7 @@ def customer_match_rates(customers: DataFrame, demographics: DataFrame, location
     d = key_set(demographics, "cid", "_d")
     loc = key_set(locations, "cid", "_l")
     c = customers.select("cst_key")
-    flags = c.join(d, c["cst_key"] == d["_d_k"], "left").join(loc, c["cst_key"] == loc["_l_k"], "left")
+    flags = lookup(lookup(c, d, "cst_key", "_d_k"), loc, "cst_key", "_l_k")
     has_d, has_l = F.col("_d").isNotNull(), F.col("_l").isNotNull()
     customer_side = flags.agg(
         F.count(F.lit(1)).alias("customers"),
@@ -205,7 +205,7 @@ def customer_match_rates(customers: DataFrame, demographics: DataFrame, location
     known = key_set(customers, "cst_key", "_c")
 
     def unmatched(df: DataFrame, name: str) -> DataFrame:
-        rows = df.join(known, df["cid"] == known["_c_k"], "left_anti")
+        rows = lookup(df, known, "cid", "_c_k", how="left_anti")
         return rows.agg(F.count(F.lit(1)).alias(name))
 
     metrics = (
