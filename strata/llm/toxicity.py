@@ -1,8 +1,8 @@
 """Toxicity of documents by a gapped-subsequence string kernel machine.
 
 Two words are similar if they share three-letter subsequences, near or apart: a triple that
-spans ``s`` characters weighs ``DECAY ** s``. ``idiot``, ``id*iot`` and ``i-d-i-o-t`` thus stay
-close to each other, and so do words with one stem and different endings.
+spans ``s`` letters weighs ``DECAY ** s``; marks between letters don't count. ``idiot``, ``idxiot``
+and ``i-d-i-o-t`` thus stay close to each other, and so do words with one stem and different endings.
 
 A support vector machine is trained on words: a document is toxic if one of its words is
 (multiple-instance learning). Its kernel is approximated from a few landmark words (Nyström
@@ -52,11 +52,12 @@ _LETTER = np.array([chr(c).isalpha() if c < 0xD800 else False for c in range(0x3
 
 
 def _words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letters (others are 0), the number of each character's word, and where each word starts."""
+    """The letters alone, the number of each one's word, and where each word starts."""
     letter = np.where(codes < len(_LETTER), _LETTER[np.minimum(codes, len(_LETTER) - 1)], True)
     blank = (codes == 32) | ((codes >= 9) & (codes <= 13))
     first = ~blank & np.concatenate([[True], blank[:-1]])
-    return np.where(letter, codes, 0), np.where(blank, -1, np.cumsum(first) - 1), np.flatnonzero(first)
+    letter &= ~blank
+    return codes[letter], (np.cumsum(first) - 1)[letter], np.flatnonzero(first)
 
 
 def _triples(letters: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -65,14 +66,14 @@ def _triples(letters: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarray
         if len(letters) <= j:
             continue
         a, b, c = letters[: len(letters) - j], letters[i : len(letters) - j + i], letters[j:]
-        at = np.flatnonzero((a > 0) & (b > 0) & (c > 0) & (word[:-j] == word[j:]) & (word[j:] >= 0))
+        at = np.flatnonzero(word[:-j] == word[j:])
         code = (a[at] * np.uint32(0x9E3779B1) + b[at] * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D) + c[at] * np.uint32(0x27D4EB2F)
         yield (code ^ (code >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(32 - TABLE_BITS), at, DECAY**j
 
 
-def _norms(letters: np.ndarray, word: np.ndarray, n_words: int) -> np.ndarray:
+def _norms(word: np.ndarray, n_words: int) -> np.ndarray:
     """The length of each word's feature vector if its triples all differ, by its number of letters."""
-    count = np.bincount(word[(letters > 0) & (word >= 0)], minlength=n_words)
+    count = np.bincount(word, minlength=n_words)
     squares = sum(np.maximum(count - j, 0) * DECAY ** (2 * j) for _, j in GAPS)
     return np.sqrt(np.maximum(squares, 3 * DECAY**4))
 
@@ -87,7 +88,7 @@ def word_values(texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.n
     total = np.zeros(len(starts))
     for code, at, weight in _triples(letters, word):
         total += weight * np.bincount(word[at], weights[code], minlength=len(starts))
-    return total / _norms(letters, word, len(starts)), text[starts], starts
+    return total / _norms(word, len(starts)), text[starts], starts
 
 
 def _highest(texts: list[str], table: np.ndarray) -> np.ndarray:
@@ -175,14 +176,18 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 96, rounds: int
     root = basis / np.sqrt(np.maximum(eigen, 1e-3))
     features = values @ root
     harmless = np.flatnonzero(good > 0)
+    # words in so many toxic texts and no other that chance can't explain it are evidence by themselves
+    certain = np.flatnonzero((good == 0) & (bad >= np.log(1e-5) / np.log(toxic.mean())) & np.isfinite(typical))
     scores, w = typical, None
     for _ in range(rounds):
         order = np.lexsort((-scores[word], doc))
         first = order[np.unique(doc[order], return_index=True)[1]]
-        evidence = np.unique(word[first][toxic[doc[first]] > 0])
+        evidence = np.union1d(word[first][toxic[doc[first]] > 0], certain)
         evidence = evidence[good[evidence] <= 0.05 * bad[evidence]]
-        alike = features[evidence] @ features[evidence].T > 0.5
-        evidence = evidence[(alike @ bad[evidence]) >= 3]  # a word that stands alone in one text proves little
+        # a word proves little if it and words like it stand in one or two toxic texts, or in harmless ones too
+        toxic_alike = (features[evidence] @ features[evidence].T > 0.6) @ bad[evidence]
+        harmless_alike = (features[evidence] @ features[harmless].T > 0.6) @ good[harmless]
+        evidence = evidence[(toxic_alike >= 3) & (harmless_alike / (1 - toxic).sum() <= 0.2 * toxic_alike / toxic.sum())]
         if not len(evidence):
             break
         rows = np.concatenate([evidence, harmless])
@@ -204,7 +209,7 @@ class _Landmarks:
         found = []
         for k, w in enumerate(words):
             letters, word, starts = _words(_characters([w])[0])
-            norm = _norms(letters, word, max(len(starts), 1))[0]
+            norm = _norms(word, max(len(starts), 1))[0]
             found += [(int(c), k, weight / norm) for code, _, weight in _triples(letters, word) for c in code]
         self.codes = np.array(sorted({c for c, _, _ in found}), np.int64)
         self.rows = np.zeros((len(self.codes), len(words)))
@@ -224,7 +229,7 @@ class _Landmarks:
         for i in range(0, len(words), 20_000):
             codes, text = _characters(list(words[i : i + 20_000]))
             letters, word, starts = _words(codes)
-            norms = _norms(letters, word, len(starts))
+            norms = _norms(word, len(starts))
             for code, at, weight in _triples(letters, word):
                 known = self.row_of[code] >= 0
                 own, rows = word[at[known]], self.row_of[code[known]]
