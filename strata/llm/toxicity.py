@@ -193,7 +193,7 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 96, rounds: int
         rows = np.concatenate([evidence, harmless])
         y = np.concatenate([np.ones(len(evidence)), -np.ones(len(harmless))])
         seen = bad[evidence] / bad[evidence].sum()  # a word of a single toxic text is weak evidence
-        w = _svm(features[rows], y, 100 * np.concatenate([seen, np.full(len(harmless), 10 / len(harmless))]), w)
+        w = _svm(features[rows], y, 100 * np.concatenate([seen, np.full(len(harmless), 1000 / len(harmless))]), w)
         scores = features @ w[:-1] + w[-1]
     else:
         weights = kernel.folded(root @ w[:-1])
