@@ -119,7 +119,7 @@ def score_texts(model: Model, texts: list[str]) -> np.ndarray:
 
 def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, w: np.ndarray | None = None, penalty: float = 1e-3, steps: int = 20) -> np.ndarray:
     """A linear support vector machine with squared hinge loss and a bias, by Newton steps."""
-    x = np.hstack([x, np.ones((len(x), 1))])
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     w = np.zeros(x.shape[1]) if w is None else w
     ridge = penalty * np.eye(len(w))
     for _ in range(steps):
@@ -133,10 +133,10 @@ def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, w: np.ndarray | None
 
 
 def _logistic(z: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve over one variable; both classes count alike."""
+    """Slope and offset of a logistic curve over one variable; class 0 as a whole counts three times as much as class 1."""
     scale = max(float(z.std()), 1e-6)
     x = np.stack([z / scale, np.ones(len(z))], 1)
-    weight = np.where(y > 0, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
+    weight = np.where(y > 0, 0.25 / max(y.sum(), 1), 0.75 / max((1 - y).sum(), 1))
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -145,7 +145,7 @@ def _logistic(z: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0] / scale), float(w[1])
 
 
-def train(texts: list[str], toxic: np.ndarray, landmarks: int = 96, rounds: int = 6) -> Model:
+def train(texts: list[str], toxic: np.ndarray, landmarks: int = 64, rounds: int = 6) -> Model:
     """Fit the machine on labelled texts; with one class only, every text gets that class.
 
     Landmarks are the words most typical of toxic texts and the harmless words most like
@@ -156,9 +156,9 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 96, rounds: int
     if not len(texts) or toxic.min() == toxic.max():
         return Model(np.zeros(1 << TABLE_BITS), 0.0, 8.0 if len(texts) and toxic.max() > 0 else -8.0)
     index: dict[str, int] = {}
-    pairs = np.array(sorted({(i, index.setdefault("".join(filter(str.isalpha, w)), len(index))) for i, t in enumerate(texts) for w in t.lower().split()}))
+    own = [sorted({index.setdefault("".join(filter(str.isalpha, w)), len(index)) for w in set(t.lower().split())}) for t in texts]
     words = np.array(list(index), dtype=object)
-    doc, word = pairs[:, 0], pairs[:, 1]
+    doc, word = np.repeat(np.arange(len(texts)), [len(x) for x in own]), np.concatenate([np.array(x, np.int64) for x in own])
     bad = np.bincount(word, toxic[doc], minlength=len(words))
     good = np.bincount(word, 1 - toxic[doc], minlength=len(words))
     rate = (bad + 0.1) / (toxic.sum() + 1) / ((good + 1) / ((1 - toxic).sum() + 1))
@@ -174,7 +174,8 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 96, rounds: int
     gram = values[chosen]
     eigen, basis = np.linalg.eigh((gram + gram.T) / 2 + 1e-6 * np.eye(len(chosen)))
     root = basis / np.sqrt(np.maximum(eigen, 1e-3))
-    features = values @ root
+    features = (values @ root).astype(np.float32)
+    del values
     harmless = np.flatnonzero(good > 0)
     # words in so many toxic texts and no other that chance can't explain it are evidence by themselves
     certain = np.flatnonzero((good == 0) & (bad >= np.log(1e-5) / np.log(toxic.mean())) & np.isfinite(typical))
@@ -186,7 +187,7 @@ def train(texts: list[str], toxic: np.ndarray, landmarks: int = 96, rounds: int
         evidence = evidence[good[evidence] <= 0.05 * bad[evidence]]
         # a word proves little if it and words like it stand in one or two toxic texts, or in harmless ones too
         toxic_alike = (features[evidence] @ features[evidence].T > 0.6) @ bad[evidence]
-        harmless_alike = (features[evidence] @ features[harmless].T > 0.6) @ good[harmless]
+        harmless_alike = np.array([good[harmless[features[harmless] @ features[e] > 0.6]].sum() for e in evidence])
         evidence = evidence[(toxic_alike >= 3) & (harmless_alike / (1 - toxic).sum() <= 0.2 * toxic_alike / toxic.sum())]
         if not len(evidence):
             break
@@ -225,7 +226,7 @@ class _Landmarks:
 
     def values(self, words: np.ndarray) -> np.ndarray:
         """A row of kernel values for each word; a word without letters has zeros."""
-        out = np.zeros((len(words), self.rows.shape[1]))
+        out = np.zeros((len(words), self.rows.shape[1]), np.float32)
         for i in range(0, len(words), 20_000):
             codes, text = _characters(list(words[i : i + 20_000]))
             letters, word, starts = _words(codes)
@@ -250,7 +251,7 @@ def id_remainder(doc_id: str | Column = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id) if isinstance(doc_id, str) else doc_id, F.lit(-1)).cast("string")) % 5
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 800) -> Model:
     """Train on up to ``per_class`` toxic and as many harmless documents, drawn by a hash of their ids.
 
     Both counts are the bound of the only rows that reach the driver. Labels without a
