@@ -8,8 +8,9 @@ documents agree at least as often as the sets overlap (Jaccard similarity J).
 1. Documents with the same words form a class, represented by its smallest id.
 2. Registers are grouped in 48 bands of five. Representatives that agree in a band are
    candidates; a pair at J = 0.75 has a chance of 2 in a million to share none.
-3. Each candidate is first compared with the smallest id of its band only, so a group of n
-   copies costs n pairs. Components follow from the confirmed links.
+3. Each candidate is first compared with the smallest id in any of its bands, and then with the
+   smallest id of each band where the two are still apart. So a group of n copies costs about n
+   pairs. Components follow from the confirmed links.
 4. Members of one band that are still in different components are then compared with each
    other, unless their sizes without the shingles that no other candidate has rule out a link.
 
@@ -159,6 +160,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("u"), "u").join(side("v"), "v").withColumn("common", common).where(100 * F.col("common") >= percent * union).select("u", "v")
 
 
+def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """The pairs u, v that lie in different components."""
+    part = lambda x: parts.select(F.col("node").alias(x), F.col("component").alias(f"part_{x}"))
+    both = pairs.join(part("u"), "u", "left").join(part("v"), "v", "left")
+    return both.where(F.coalesce("part_u", "u") != F.coalesce("part_v", "v")).select("u", "v")
+
+
 def near_copies(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, and component_id, the smallest id linked to it.
 
@@ -178,7 +186,10 @@ def near_copies(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Data
     members = stored(members.join(shared, "band"), "bands")
     stars = members.where("id != first").select(F.col("id").alias("u"), F.col("first").alias("v")).distinct()
     sets = stored(_sets(docs, members.select("id").distinct()), "sets")
-    links = stored(_confirmed(_likely(stars, kept, min_similarity), sets, percent), "links")
+    nearest = stars.groupBy("u").agg(F.min("v").alias("v"))
+    links = stored(_confirmed(_likely(nearest, kept, min_similarity), sets, percent), "links")
+    apart = _apart(stars, components(links))
+    links = stored(links.unionByName(_confirmed(_likely(apart, kept, min_similarity), sets, percent)), "links")
 
     # members of a band that the first links leave apart; shingles of one candidate only can't be shared
     rare = sets.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1")

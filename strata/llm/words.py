@@ -20,7 +20,8 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
-_BYTE_CODES = np.random.default_rng(20_000).integers(1, 1 << 63, 256, dtype=np.uint64)[LOWER]
+_EXACT_CODES = np.random.default_rng(20_000).integers(1, 1 << 63, 256, dtype=np.uint64)
+_BYTE_CODES = _EXACT_CODES[LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _powers: dict[int, np.ndarray] = {}
@@ -87,13 +88,21 @@ def spans(data: np.ndarray, offsets: np.ndarray, cut: np.ndarray | None = None)
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
-def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, A-Z as a-z: equal for equal words wherever they stand."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
+def running_hash(data: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Sums over the bytes before each position, from which ``span_hashes`` takes any span. With ``fold``, A-Z count as a-z."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _powers_of(_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(data))[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum((_BYTE_CODES if fold else _EXACT_CODES)[data] * _powers_of(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span's bytes: equal for equal words wherever they stand."""
+    return mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(sums))[starts] + (ends - starts).astype(np.uint64))
+
+
+def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold: bool = True) -> np.ndarray:
+    """The hashes of spans of ``data``; with ``fold``, A-Z count as a-z."""
+    return span_hashes(running_hash(data, fold), starts, ends)
 
 
 def group_ranges(rows: np.ndarray, n: int) -> np.ndarray:
