@@ -1,6 +1,6 @@
 """Command line: run a warehouse load or a named job.
 
-    python -m strata refresh SOURCE_DIR WAREHOUSE_DIR [--run-id ID] [--csv]
+    python -m strata refresh SOURCE_DIR WAREHOUSE_DIR [--run-id ID] [--load-time TIME] [--as-of DATE] [--csv]
     python -m strata job NAME SOURCE_DIR OUTPUT_DIR
 
 ``refresh`` runs bronze, silver, gold and the quality report into WAREHOUSE_DIR
@@ -11,6 +11,7 @@
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
@@ -21,7 +22,7 @@ from strata.sources.feeds import read_csv_feeds
 
 
 def _job_names() -> list[str]:
-    skip = {"Layers", "source_feeds", "new_warehouse", "read_parquet_feed", "read_table", "new_workspace"}
+    skip = {"Layers", "source_feeds", "new_warehouse", "jobs_warehouse", "stored_silver", "read_parquet_feed", "read_table", "new_workspace"}
     return sorted(n for n, f in vars(jobs).items() if callable(f) and not n.startswith("_") and n not in skip
                   and getattr(f, "__module__", "") == jobs.__name__)
 
@@ -32,7 +33,9 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="bronze -> silver -> gold -> quality report")
     refresh.add_argument("source_dir")
     refresh.add_argument("warehouse_dir")
-    refresh.add_argument("--run-id", default="default")
+    refresh.add_argument("--run-id", help="resume the run of this name; by default every refresh is a new run")
+    refresh.add_argument("--load-time", type=dt.datetime.fromisoformat, help="stamp of the loaded rows, default now")
+    refresh.add_argument("--as-of", type=dt.date.fromisoformat, help="last valid birth date, default the day of the load time")
     refresh.add_argument("--csv", action="store_true", help="the source is a delivery folder of CSV files")
     job = sub.add_parser("job", help="run one named job and store its result")
     job.add_argument("name", choices=_job_names())
@@ -43,7 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"strata-{args.command}").getOrCreate()
     if args.command == "refresh":
         feeds = read_csv_feeds(spark, args.source_dir) if args.csv else jobs.source_feeds(spark, args.source_dir)
-        report = Warehouse(spark, args.warehouse_dir).refresh(feeds, run_id=args.run_id)
+        report = Warehouse(spark, args.warehouse_dir, args.as_of, args.load_time).refresh(feeds, run_id=args.run_id)
         report.show(len(report.columns) * 10, truncate=False)
     else:
         getattr(jobs, args.name)(spark, args.source_dir).write.mode("errorifexists").parquet(args.output_dir)

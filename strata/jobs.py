@@ -16,8 +16,8 @@ from strata.plans import gold as G
 from strata.plans import silver as S
 from strata.plans import warehouse as W
 from strata.sources.feeds import read_parquet_feed, read_table
-from strata.sources.schemas import FEEDS
-from strata.sources.storage import new_workspace
+from strata.sources.schemas import FEEDS, SILVER
+from strata.sources.storage import enforce_text_limits, new_workspace, shared_root
 
 
 class Layers:
@@ -88,34 +88,44 @@ class Layers:
 # ---------------------------------------------------------------------------
 
 
+def jobs_warehouse(spark: SparkSession) -> W.Warehouse:
+    """The warehouse that single jobs share, in one folder under the session's shared scratch root."""
+    return W.Warehouse(spark, f"{shared_root(spark)}/strata/jobs", S.DEFAULT_AS_OF, S.DEFAULT_LOAD_TIME)
+
+
+def stored_silver(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Replace a silver table of the jobs' warehouse with ``df`` and return the stored table."""
+    return jobs_warehouse(spark).replace_table("silver", name, enforce_text_limits(df, SILVER[name], name))
+
+
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned CRM customers: one record per id (earliest creation), names trimmed, codes decoded."""
-    return Layers(spark, source_dir).customers
+    return stored_silver(spark, "crm_cust_info", Layers(spark, source_dir).customers)
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned product versions: key split, cost defaulted, line decoded, end dates derived."""
-    return Layers(spark, source_dir).products
+    return stored_silver(spark, "crm_prd_info", Layers(spark, source_dir).products)
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned sales lines: integer dates parsed, amount and price repaired from the raw values."""
-    return Layers(spark, source_dir).sales
+    return stored_silver(spark, "crm_sales_details", Layers(spark, source_dir).sales)
 
 
 def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned ERP demographics: ids aligned with CRM numbers, future birth dates blanked, gender decoded."""
-    return Layers(spark, source_dir).demographics
+    return stored_silver(spark, "erp_cust_az12", Layers(spark, source_dir).demographics)
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned ERP locations: id hyphens removed, country codes named, load time stamped."""
-    return Layers(spark, source_dir).locations
+    return stored_silver(spark, "erp_loc_a101", Layers(spark, source_dir).locations)
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP product categories, copied unchanged."""
-    return Layers(spark, source_dir).categories
+    return stored_silver(spark, "erp_px_cat_g1v2", Layers(spark, source_dir).categories)
 
 
 def current_products(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -530,7 +540,7 @@ def source_feeds(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def new_warehouse(spark: SparkSession) -> W.Warehouse:
     """An empty warehouse in a fresh folder under the session's shared scratch root."""
-    return W.Warehouse(spark, new_workspace(spark, "warehouse"))
+    return W.Warehouse(spark, new_workspace(spark, "warehouse"), S.DEFAULT_AS_OF, S.DEFAULT_LOAD_TIME)
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

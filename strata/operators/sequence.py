@@ -97,7 +97,8 @@ def with_rank(
     if (largest_group(df, group) if largest is None else largest) <= max_window_rows:
         return df.withColumn(out, F.rank().over(Window.partitionBy(*group).orderBy(*sort)).cast("int"))
     tie_cols = [*group, *order]
-    keyed = dense_keys(df, [*ascending(group), *sort], _POS)
+    # the hash of the whole row parts rows with equal ranks, so that range partitioning can spread them
+    keyed = dense_keys(df, [*ascending(group), *sort, F.xxhash64(*df.columns)], _POS)
     starts = keyed.groupBy(*[F.col(g).alias(f"_gs_{i}") for i, g in enumerate(group)]).agg(
         F.min(_POS).alias("_group_start")
     )

@@ -44,11 +44,16 @@ def match_version(
     A version matches when the keys are equal, ``valid_from <= date`` and ``valid_to``
     is NULL or ``>= date``. Events without a match keep NULL version columns. The join
     is an equi-join on the key with a range condition, so Spark partitions by the key
-    and only compares an event with the few versions of its own key.
+    and only compares an event with the few versions of its own key. Events without a key
+    match nothing; a second join key spreads them over all partitions.
     """
+    salt = F.when(events[event_key].isNull(), F.xxhash64(*events.columns)).otherwise(F.lit(0).cast("bigint"))
+    events = events.withColumn("_event_salt", salt)
+    versions = versions.withColumn("_version_salt", F.lit(0).cast("bigint"))
     cond = (
         (events[event_key] == versions[version_key])
+        & (events["_event_salt"] == versions["_version_salt"])
         & (versions[valid_from] <= events[event_date])
         & (versions[valid_to].isNull() | (versions[valid_to] >= events[event_date]))
     )
-    return events.join(versions, cond, "left")
+    return events.join(versions, cond, "left").drop("_event_salt", "_version_salt")

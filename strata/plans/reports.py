@@ -333,6 +333,7 @@ def product_version_history(products: DataFrame) -> DataFrame:
 SEGMENT_RULES = (
     ("champions", "r_score >= 4 AND f_score >= 4"),
     ("loyal", "r_score >= 3 AND f_score >= 3"),
+    ("big_spenders", "m_score >= 4"),
     ("recent", "r_score >= 3"),
     ("at_risk", "f_score >= 3"),
     ("hibernating", "TRUE"),
@@ -357,15 +358,17 @@ def customer_segments(
     """Recency/frequency/monetary segments per cleaned customer.
 
     Each customer with purchases gets quartile scores for recency (days since the last
-    order before ``as_of``), frequency (distinct orders) and monetary value (total
+    order up to ``as_of``), frequency (distinct orders) and monetary value (total
     sales); the quartile cuts come from approximate quantiles (three numbers per
-    measure). Customers without purchases form their own segment.
+    measure), and equal cuts count each, so the top score stays in reach. Every purchase
+    counts, also one with no date or a date after ``as_of``; a customer with only such
+    purchases has the lowest recency score. Customers without purchases form their own
+    segment.
     """
-    dated = sales.where(F.col("sls_order_dt").isNotNull() & (F.col("sls_order_dt") <= F.lit(as_of)))
-    per_customer = dated.groupBy(F.col("sls_cust_id").alias("_cid")).agg(
+    per_customer = sales.groupBy(F.col("sls_cust_id").alias("_cid")).agg(
         F.count_distinct("sls_ord_num").cast("bigint").alias("orders"),
         F.coalesce(_sum_long("sls_sales"), F.lit(0)).alias("total_sales"),
-        F.max("sls_order_dt").alias("last_order_date"),
+        F.max(F.when(F.col("sls_order_dt") <= F.lit(as_of), F.col("sls_order_dt"))).alias("last_order_date"),
     )
     country = (
         locations.groupBy(F.col("cid").alias("_lcid")).agg(F.min("cntry").alias("country"))
@@ -382,7 +385,7 @@ def customer_segments(
     )
     buyers = measured.where(F.col("orders") > 0)
     cuts = buyers.approxQuantile(["recency_days", "orders", "total_sales"], [0.25, 0.5, 0.75], 0.001)
-    r_cuts, f_cuts, m_cuts = (list(dict.fromkeys(c)) for c in cuts)
+    r_cuts, f_cuts, m_cuts = (c or [] for c in cuts)
     scored = measured.select(
         "*",
         _quartile_score(F.col("recency_days"), r_cuts[::-1], higher_is_better=False).alias("r_score"),

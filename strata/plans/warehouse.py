@@ -29,6 +29,7 @@ from strata.sources.storage import TableStore, enforce_text_limits, read_marker,
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 REPORT_TABLE = "quality_report"
+EXTRACT_TABLE = "crm_cust_info_extract"
 REFRESH_STEPS = ("bronze", "silver", "gold", "report")
 
 # The checks of the quality report, each with the table it reads.
@@ -64,13 +65,15 @@ class Warehouse:
         self,
         spark: SparkSession,
         root: str,
-        as_of: dt.date = S.DEFAULT_AS_OF,
-        load_time: dt.datetime = S.DEFAULT_LOAD_TIME,
+        as_of: dt.date | None = None,
+        load_time: dt.datetime | None = None,
     ):
+        """``load_time`` stamps loaded rows and ``as_of`` bounds birth dates; both default to now, read once."""
+        now = dt.datetime.now().replace(microsecond=0)
         self.spark = spark
         self.root = root.rstrip("/")
-        self.as_of = as_of
-        self.load_time = load_time
+        self.load_time = load_time or now
+        self.as_of = as_of or self.load_time.date()
         self.bronze = TableStore(spark, f"{self.root}/bronze")
         self.silver = TableStore(spark, f"{self.root}/silver")
         self.gold = TableStore(spark, f"{self.root}/gold")
@@ -100,6 +103,9 @@ class Warehouse:
         for name in names:
             typed = enforce_text_limits(feeds[name], BRONZE[name], name)
             counts.append((name, self._write_counted(self.bronze, typed, name)))
+            if name == "crm_cust_info" and self.bronze.current_path(EXTRACT_TABLE) is not None:
+                # the new feed replaced rows added from extracts, so those lines may be loaded again
+                self.bronze.write(self.bronze.read(EXTRACT_TABLE).limit(0), EXTRACT_TABLE)
         return self._counts(counts)
 
     def layer_columns(self) -> DataFrame:
@@ -205,10 +211,10 @@ class Warehouse:
     def _step_marker(self, run_id: str, step: str) -> str:
         return f"{self.root}/_runs/{run_id}/{step}.done"
 
-    def refresh(self, feeds: Mapping[str, DataFrame], run_id: str = "default") -> DataFrame:
+    def refresh(self, feeds: Mapping[str, DataFrame], run_id: str | None = None) -> DataFrame:
         """Bronze, silver, gold, then the quality report; resumable by ``run_id``.
 
-        Each finished step is recorded under the run id. Started again with the same id
+        Without a run id, every call is a new run that loads all feeds. With one, each finished step is recorded under the run id. Started again with the same id
         after a stop or failure, the refresh skips the finished steps; each table is
         replaced only once its new content is complete, so a stopped run leaves the
         previous tables readable and a resumed run ends as one uninterrupted run would.
@@ -219,6 +225,7 @@ class Warehouse:
             "gold": self.publish_gold,
             "report": self.quality_report,
         }
+        run_id = run_id or uuid.uuid4().hex
         for step in REFRESH_STEPS:
             marker = self._step_marker(run_id, step)
             if read_marker(self.spark, marker) is not None:
@@ -234,17 +241,24 @@ class Warehouse:
         """Parse extract lines, quarantine rejected ones, append accepted ones to bronze.
 
         Returns the parsed lines. The bronze customer table gets a new version holding
-        its previous rows and the accepted extract rows.
+        its previous rows and the accepted extract rows. A line is known by its file and
+        number: loading a file again adds nothing, and quarantine keeps the rejected lines
+        of all files.
         """
-        parsed = parse_extract_lines(lines)
-        stored = self.bronze.write(parsed.select("file", "line_no", "line", "reason", *CUSTOMER_FIELDS, "rejected"),
-                                   "crm_cust_info_extract")
-        parsed = self.spark.read.parquet(stored)
-        self.bronze.write(quarantine_rows(parsed), QUARANTINE_TABLE)
-        accepted = enforce_text_limits(accepted_rows(parsed).select(*CUSTOMER_FIELDS), BRONZE["crm_cust_info"],
+        parsed = parse_extract_lines(lines).select("file", "line_no", "line", "reason", *CUSTOMER_FIELDS, "rejected")
+        parsed = self.spark.read.parquet(self.bronze.write(parsed, f"{EXTRACT_TABLE}_delivery"))
+        new, rejected, known = parsed, quarantine_rows(parsed), parsed.limit(0)
+        if self.bronze.current_path(EXTRACT_TABLE) is not None:
+            known = self.bronze.read(EXTRACT_TABLE)
+            new = parsed.join(known.select("file", "line_no"), ["file", "line_no"], "left_anti").select(*parsed.columns)
+        if self.bronze.current_path(QUARANTINE_TABLE) is not None:
+            rejected = self.bronze.read(QUARANTINE_TABLE).unionByName(rejected).dropDuplicates(["file", "line_no"])
+        self.bronze.write(rejected, QUARANTINE_TABLE)
+        accepted = enforce_text_limits(accepted_rows(new).select(*CUSTOMER_FIELDS), BRONZE["crm_cust_info"],
                                        "crm_cust_info")
         previous = self.bronze.read("crm_cust_info")
         self.bronze.write(previous.unionByName(accepted), "crm_cust_info")
+        self.bronze.write(known.unionByName(new), EXTRACT_TABLE)
         return parsed.select("file", "line_no", *CUSTOMER_FIELDS, "rejected")
 
     def apply_customer_extract(self, lines: DataFrame) -> DataFrame:

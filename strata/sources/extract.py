@@ -19,8 +19,8 @@ from strata.sources.schemas import BRONZE, TEXT_LIMIT
 CUSTOMER_FIELDS = [f.name for f in BRONZE["crm_cust_info"].fields]
 FIELD_SEPARATOR = ","
 HEADER_LINE = 1
-_ID_PATTERN = r"^-?[0-9]+$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ID_PATTERN = r"^-?[0-9]+\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DATE_FORMAT = "yyyy-MM-dd"
 _TEXT_FIELDS = CUSTOMER_FIELDS[1:6]
 

@@ -146,8 +146,11 @@ class TableStore:
         ]
 
     def current_path(self, name: str) -> str | None:
-        versions = self.committed_versions(name)
-        return versions[-1] if versions else None
+        base = self.table_dir(name)
+        for version in reversed(list_names(self.spark, base)):  # the newest first
+            if version.startswith(_VERSION_PREFIX) and exists(self.spark, f"{base}/{version}/{COMMIT_MARKER}"):
+                return f"{base}/{version}"
+        return None
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version of ``name``; it becomes current once committed."""

@@ -29,12 +29,12 @@ def test_no_python_and_no_pairwise_joins(spark, capsys, name):
 
 
 def test_sales_cleaning_is_one_stage(spark, capsys):
-    plan = plan_text(jobs.silver_sales(spark, data_dir("sf0.001")), capsys)
+    plan = plan_text(jobs.Layers(spark, data_dir("sf0.001")).sales, capsys)
     assert "Exchange" not in plan and "Window" not in plan
 
 
 def test_customer_dedup_aggregates_partially(spark, capsys):
-    plan = plan_text(jobs.silver_customers(spark, data_dir("sf0.001")), capsys)
+    plan = plan_text(jobs.Layers(spark, data_dir("sf0.001")).customers, capsys)
     assert "Window" not in plan
     assert plan.count("Aggregate (") >= 2  # partial (map side) and final
     assert "PushedFilters: [IsNotNull(cst_id)]" in plan

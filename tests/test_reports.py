@@ -1,11 +1,13 @@
 """Reports without a fixed SQL result, checked against brute force on the samples."""
 
+import datetime as dt
 import collections
 
 import pytest
 
 from oracle import data_dir, duckdb_rows
 from strata import jobs
+from strata.plans import reports
 from strata.plans import gold, silver
 
 
@@ -53,9 +55,23 @@ def test_customer_segments_cover_every_customer(spark):
     rows = seg.collect()
     customers = jobs.silver_customers(spark, folder).count()
     assert len(rows) == customers == len({r.customer_id for r in rows})
-    names = {"champions", "loyal", "recent", "at_risk", "hibernating", "no_purchases"}
+    names = {"champions", "loyal", "big_spenders", "recent", "at_risk", "hibernating", "no_purchases"}
     assert {r.segment for r in rows} <= names
     for r in rows:
         assert (r.orders == 0) == (r.segment == "no_purchases")
         if r.orders:
             assert 1 <= r.r_score <= 4 and 1 <= r.f_score <= 4 and 1 <= r.m_score <= 4
+
+
+def test_segments_count_every_purchase_and_keep_top_scores(spark):
+    """Made-up sales: most customers have one order; one bought without a date, one after the as-of date."""
+    day = dt.date
+    sales = [("O1", i, day(2024, 1, i), 10) for i in range(1, 9)]
+    sales += [("O2", 9, day(2024, 12, 1), 500), ("O3", 9, day(2024, 12, 20), 500), ("O4", 10, None, 10), ("O5", 11, day(2030, 1, 1), 10)]
+    frame = spark.createDataFrame(sales, "sls_ord_num string, sls_cust_id long, sls_order_dt date, sls_sales int")
+    customers = spark.createDataFrame([(i, f"C{i}") for i in range(1, 13)], "cst_id long, cst_key string")
+    places = spark.createDataFrame([("C1", "Norway")], "cid string, cntry string")
+    got = {r.customer_id: r for r in reports.customer_segments(frame, customers, places, day(2025, 1, 1)).collect()}
+    assert (got[9].r_score, got[9].f_score, got[9].m_score, got[9].segment) == (4, 4, 4, "champions")
+    assert got[10].orders == got[11].orders == 1 and got[10].segment == got[11].segment == "hibernating"
+    assert got[12].segment == "no_purchases" and got[1].country == "Norway"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from oracle import data_dir
 from strata import jobs
+from strata.plans.customers import QUARANTINE_TABLE
 from strata.plans.warehouse import Warehouse
 from strata.sources.feeds import read_csv_feed
 from strata.sources.storage import TableStore, new_workspace
@@ -209,3 +210,35 @@ def test_command_line_runs_a_job(spark):
     out = new_workspace(spark, "test-cli")
     assert cli.main(["job", "sales_trends", data_dir("sf0.001"), out]) == 0
     assert _rows(spark.read.parquet(out)) == _rows(jobs.sales_trends(spark, data_dir("sf0.001")))
+
+
+def test_every_refresh_without_a_run_id_loads_its_feeds(spark, sample_dir):
+    feeds = jobs.source_feeds(spark, sample_dir)
+    wh = Warehouse(spark, new_workspace(spark, "test-again"))
+    wh.refresh(feeds)
+    fewer = feeds | {"crm_sales_details": feeds["crm_sales_details"].limit(10)}
+    wh.refresh(fewer)
+    assert wh.bronze.read("crm_sales_details").count() == 10
+    assert wh.gold_table("fact_sales").count() == 10
+
+
+def test_extracts_load_once_and_keep_all_rejects(spark, sample_dir):
+    wh = Warehouse(spark, new_workspace(spark, "test-extracts"))
+    wh.load_bronze(jobs.source_feeds(spark, sample_dir), names=("crm_cust_info",))
+    before = wh.bronze.read("crm_cust_info").count()
+
+    def delivery(file, *lines):  # made-up extract lines
+        return spark.createDataFrame([(file, i, x) for i, x in enumerate(["header", *lines], 1)], "file string, line_no long, line string")
+
+    a = delivery("a.csv", "900001,CU1,Ann,Example,S,F,2025-01-02", "x,CU2,Bo,Example,S,F,2025-01-02")
+    for lines in (a, delivery("b.csv", "12\r,CU3,Cy,Example,S,F,2025-01-02"), a):
+        wh.ingest_customer_extract(lines)
+    assert wh.bronze.read("crm_cust_info").count() == before + 1
+    assert {r.file for r in wh.bronze.read(QUARANTINE_TABLE).collect()} == {"a.csv", "b.csv"}
+
+
+def test_silver_jobs_replace_their_table(spark, sample_dir, odd_dir):
+    for folder in (odd_dir, sample_dir):
+        jobs.silver_locations(spark, folder)
+    stored = jobs.jobs_warehouse(spark).silver.read("erp_loc_a101")
+    assert stored.count() == jobs.source_feeds(spark, sample_dir)["erp_loc_a101"].count()
