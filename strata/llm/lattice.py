@@ -79,6 +79,7 @@ class Sampler:
         keys = words.hashes(data, ends - lengths, ends, fold=False)
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], ids[order]
+        self.weights = np.where(np.isfinite(pieces.chances), pieces.chances, -np.log(len(pieces.texts)))
         self.maybe = np.zeros(1 << 20, bool)  # quickly rules out most strings that are no piece
         self.maybe[keys >> np.uint64(44)] = True
 
@@ -128,8 +129,8 @@ class Sampler:
         stretch = np.searchsorted(begin, start, side="right") - 1
         start, end = start + stretch, end + stretch
         begin += np.arange(len(begin))
-        weight = np.where(np.isin(piece, self.pieces.bytes_), -np.log(len(self.pieces.texts)), self.pieces.chances[piece])
-        order = np.lexsort((end, end - begin[stretch]))  # by distance from the start of the stretch
+        weight = self.weights[piece]
+        order = np.argsort((end - begin[stretch]) * (len(own) + len(begin) + 1) + end, kind="stable")  # by distance from the start of the stretch
         start, end, piece, weight, distance = start[order], end[order], piece[order], weight[order], (end - begin[stretch])[order]
         total = np.full(len(own) + len(begin), -np.inf)
         total[begin] = 0
@@ -138,7 +139,7 @@ class Sampler:
             total[end[a:b][group]] = np.logaddexp.reduceat(total[start[a:b]] + weight[a:b], group)
 
         share = np.exp(total[start] + weight - total[end])
-        order = np.lexsort((piece, -share, end))  # the likeliest piece of each node first
+        order = np.argsort(2.0 * end - share, kind="stable")  # by node, and its likeliest piece first
         start, end, piece, share = start[order], end[order], piece[order], share[order]
         upto = np.cumsum(share)
         node_first = np.searchsorted(end, np.arange(len(total) + 1))
