@@ -28,7 +28,7 @@ def cut_points(df: DataFrame, column: str, bits: int = BITS) -> list:
     """
     cells = 2**bits
     if dict(df.dtypes)[column] == "string":
-        # ranks of a bounded sketch: the first eight bytes of a text as a number keep its order
+        # the first bytes of a text as a number keep its order
         df = df.select(_leading(F.col(column)).alias(column)).distinct()
     shares = [i / cells for i in range(1, cells)]
     found = df.agg(F.percentile_approx(F.col(column), shares, 10_000)).first()[0]
