@@ -12,7 +12,8 @@ documents agree at least as often as the sets overlap (Jaccard similarity J).
    smallest id of each band where the two are still apart. So a group of n copies costs about n
    pairs. Components follow from the confirmed links.
 4. Members of one band that are still in different components are then compared with each
-   other, unless their sizes without the shingles that no other candidate has rule out a link.
+   other, unless their parities rule out a link: for each of 512 buckets of shingles, whether a
+   set has an odd number in it. Two sets differ in at least as many shingles as in parities.
 
 A comparison estimates J by joint likelihood from the registers and set sizes, and drops pairs
 more than six standard errors below the limit; the others are decided by their whole sets.
@@ -38,6 +39,7 @@ REGISTERS = BANDS * ROWS
 BASE = 1.1
 RATE = 20.0
 MIN_SIMILARITY = 0.75
+PARITY_LONGS = 8
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -102,8 +104,17 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return np.take_along_axis(j, likelihood.argmax(1)[:, None], 1)[:, 0]
 
 
+def parities(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each set of hashes, which of 512 buckets hold an odd number of them, as the bits of eight integers."""
+    place = np.repeat(np.arange(len(at) - 1) * PARITY_LONGS, np.diff(at)) + (hashes % np.uint64(PARITY_LONGS)).astype(np.int64)
+    bits = np.zeros((len(at) - 1) * PARITY_LONGS, np.uint64)
+    np.bitwise_xor.at(bits, place, np.uint64(1) << (hashes // np.uint64(PARITY_LONGS) % np.uint64(64)))
+    return bits.reshape(-1, PARITY_LONGS)
+
+
 def sketches(docs: DataFrame) -> DataFrame:
-    """Per row: its id, set size, a hash of all its words, the registers, and a hash of each band."""
+    """Per row: its id, set size, a hash of all its words, the registers, a hash of each band, and the parities."""
+    longs = lambda x: pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), pa.array(x.reshape(-1).view(np.int64)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = np.random.default_rng(12).integers(0, 1 << 62, ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -116,11 +127,12 @@ def sketches(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), pa.array(sizes, pa.int64()), pa.array(total.view(np.int64)),
                      pa.array([r.tobytes() for r in registers], pa.binary()),
-                     pa.ListArray.from_arrays(np.arange(0, BANDS * (b - a) + 1, BANDS, dtype=np.int32), pa.array(bands.reshape(-1).view(np.int64)))],
-                    names=["doc_id", "n_shingles", "all_words", "registers", "bands"],
+                     longs(bands), longs(parities(found, at))],
+                    names=["doc_id", "n_shingles", "all_words", "registers", "bands", "parities"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, all_words long, registers binary, bands array<long>")
+    schema = "doc_id long, n_shingles long, all_words long, registers binary, bands array<long>, parities array<long>"
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def _sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -179,7 +191,7 @@ def near_copies(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Data
     filled = rows.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("all_words").agg(F.min("doc_id").alias("id"))
     kept = stored(filled.join(classes.withColumnRenamed("id", "doc_id"), ["all_words", "doc_id"]).dropDuplicates(["all_words"])
-                  .select(F.col("doc_id").alias("id"), "n_shingles", "registers", "bands"), "classes")
+                  .select(F.col("doc_id").alias("id"), "n_shingles", "registers", "bands", "parities"), "classes")
 
     members = kept.select("id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last").drop("last")
@@ -191,18 +203,16 @@ def near_copies(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> Data
     apart = _apart(stars, components(links))
     links = stored(links.unionByName(_confirmed(_likely(apart, kept, min_similarity), sets, percent)), "links")
 
-    # members of a band that the first links leave apart; shingles of one candidate only can't be shared
-    rare = sets.select("id", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("n")).where("n = 1")
-    sizes = sets.select("id", F.size("shingles").alias("n")).join(rare.groupBy("id").agg(F.count(F.lit(1)).alias("own")), "id", "left")
-    sizes = sizes.select("id", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("core")).where(100 * F.col("core") >= percent * F.col("n"))
+    # members of a band that the first links leave apart
     parts = components(links)
-    placed = members.join(sizes, "id").join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component", "id"))
-    largest = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
-    placed = stored(placed.join(largest, "band").select("band", "id", "n", "core", "part", "least"), "apart")
-    named = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("id", "n", "core", "part")]
+    placed = members.join(parts.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component", "id"))
+    mixed = placed.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least != most")
+    placed = placed.join(mixed, "band").join(kept.select("id", "n_shingles", "parities"), "id")
+    placed = stored(placed.select("band", "id", "part", "least", "n_shingles", "parities"), "apart")
+    named = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("id", "part", "n_shingles", "parities")]
     others = placed.where("part != least").select("band", *named("u"))
-    core = F.least("core_u", "core_v")
-    possible = (F.col("part_u") != F.col("part_v")) & (100 * core >= percent * (F.col("n_u") + F.col("n_v") - core))
+    different = sum(F.bit_count(F.col("parities_u")[i].bitwiseXOR(F.col("parities_v")[i])) for i in range(PARITY_LONGS))
+    possible = (F.col("part_u") != F.col("part_v")) & ((100 + percent) * different <= (100 - percent) * (F.col("n_shingles_u") + F.col("n_shingles_v")))
     once = (F.col("part_v") == F.col("least")) | (F.col("id_u") < F.col("id_v"))
     pairs = others.join(placed.select("band", "least", *named("v")), "band").where(possible & once)
     pairs = pairs.select(F.greatest("id_u", "id_v").alias("u"), F.least("id_u", "id_v").alias("v")).distinct()

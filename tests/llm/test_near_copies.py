@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from strata.llm.components import components
-from strata.llm.near_copies import REGISTERS, drop_near_copies, estimate, merge, near_copies, sketch
+from strata.llm.near_copies import REGISTERS, drop_near_copies, estimate, merge, near_copies, parities, sketch
 
 
 def shingle_set(text):
@@ -74,6 +74,30 @@ def test_sketches_estimate_and_merge():
         assert (merge(sketch(a), sketch(b)) == sketch(pool)).all()
 
 
+def test_sets_differ_in_at_least_as_many_shingles_as_parities():
+    rng = np.random.default_rng(3)
+    for common, own in ((0, 0), (0, 1), (150, 20), (150, 0), (3000, 700)):
+        pool = rng.integers(0, 1 << 63, common + 2 * own, dtype=np.uint64)
+        a, b = pool[: common + own], np.concatenate([pool[:common], pool[common + own :]])
+        x, y = parities(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]))
+        different = int(np.bitwise_count(x ^ y).sum())
+        assert different <= 2 * own and (different > own or own > 100 or not own)
+
+
+def test_members_of_one_group_that_stay_apart(documents):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(6))
+    base, rows = [word() for _ in range(150)], []
+    for i in range(150):
+        copy = list(base)
+        for k in rng.sample(range(150), rng.randint(1, 5)):
+            copy[k] = word()
+        rows.append((i, " ".join(copy)))
+    want = expected(rows)
+    assert len({c for _, c in want.values()}) > 1
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(documents(rows)).collect()} == want
+
+
 def test_components_of_chains_and_hubs(spark):
     edges = [(i, i + 1) for i in range(100, 200)] + [(1000, i) for i in range(1001, 1300)] + [(5, 5)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "u long, v long")).collect()}
