@@ -170,9 +170,13 @@ class Warehouse:
         return self._counts([(n, self.spark.read.parquet(paths[n]).count()) for n in GOLD_TABLES])
 
     def register_views(self) -> None:
-        """Name the published gold tables in the session catalog (``dim_customers`` …)."""
+        """Name the published gold tables in the current database (``dim_customers`` …).
+
+        The views are permanent: every session that uses the same catalog can query them.
+        """
         for name, path in self.gold.published().items():
-            self.spark.read.parquet(path).createOrReplaceTempView(name)
+            files = path.replace("`", "``")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{files}`")
 
     def gold_table(self, name: str) -> DataFrame:
         return self.gold.read_published(name)

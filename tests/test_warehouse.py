@@ -51,6 +51,16 @@ def test_bronze_load_rejects_text_over_declared_length(spark):
     assert wh.bronze.read("crm_cust_info").count() == 1
 
 
+def test_other_sessions_query_the_newest_gold_tables_by_name(spark):
+    wh = Warehouse(spark, new_workspace(spark, "test-views"))
+    first = spark.createDataFrame([(1, "a")], "k INT, v STRING")
+    for table in (first, first.withColumn("w", F.lit(2))):
+        wh.gold.publish({"dim_customers": table, "fact_sales": table})
+        wh.register_views()
+        for name in ("dim_customers", "fact_sales"):
+            assert _rows(spark.newSession().table(name)) == _rows(table)
+
+
 def test_layer_columns_report_declared_schema(spark):
     df = jobs.typed_bronze_tables(spark, data_dir("sf0.001"))
     rows = {(r.table_name, r.column_name): r for r in df.collect()}
