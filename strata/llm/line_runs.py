@@ -1,6 +1,7 @@
 """Removing passages that repeat: runs of whole lines that stand elsewhere too.
 
-Every line gets a number, equal for equal lines, so a document is a sequence of numbers.
+Every line that holds a word gets a number, equal for equal lines, so a document is a sequence of
+numbers. Blank lines don't count; those inside a repeated run go with it.
 Prefix doubling, as for a suffix array, then names all sequences of 2, 4, 8, ... lines: a
 sequence of twice the length is a pair of shorter names, and its own name is the place
 where it first occurs. Sequences with one name form an interval of suffixes that share that
@@ -31,12 +32,16 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _has_word(line: Column) -> Column:
+    return line.rlike(r"\S")
+
+
 def _repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines that occur at least twice: their place in the order of all such lines, the place
     of the first equal line (r0), the stretch of neighbouring repeated lines, and their words."""
-    lines = docs.select("doc_id", _row_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("pos", "line")).select(
+    lines = docs.select("doc_id", _row_key().alias("key"), F.posexplode(F.filter(F.split("text", "\n"), _has_word)).alias("pos", "line")).select(
         "doc_id", "key", "pos", F.xxhash64("line").alias("h1"), F.hash("line", F.lit(7)).alias("h2"),
-        (F.char_length("line") - F.char_length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("words"),
+        F.regexp_count("line", F.lit(r"\S+")).alias("words"),
     )
     repeated = lines.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("h1", "h2")
     shared = lines.join(repeated, ["h1", "h2"]).dropDuplicates(["key", "pos"])
@@ -53,7 +58,7 @@ def _at(lines: DataFrame, name: str, place: str) -> DataFrame:
 
 
 def repeated_line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Runs of lines (row key, first line from 0, number of lines) that are later copies of others."""
+    """Runs of lines (row key, first line from 0, number of lines) that are later copies of others. Only lines with a word count."""
     lines = stored(_repeated_lines(docs), "lines")
     levels = [0]
     while 2 ** (levels[-1] + 1) <= min_words:
@@ -97,25 +102,29 @@ def repeated_line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
 def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All documents with later copies of repeated runs cut out of ``text``.
 
-    Adds ``removed_lines`` (0 for most). A text of which nothing is left becomes empty; null
+    Adds ``removed_lines`` (0 for most). A text of which no word is left becomes empty; null
     and empty texts stay as they are. Other columns pass through untouched.
     """
     runs = repeated_line_runs(docs.select("doc_id", "text"), min_words)
     gone = (
-        runs.select("key", F.explode(F.sequence(F.col("pos"), (F.col("pos") + F.col("size") - 1).cast("int"))).alias("pos"))
-        .distinct().groupBy("key").agg(F.array_sort(F.collect_list("pos")).alias("_gone")).withColumnRenamed("key", _KEY)
+        runs.select("key", (F.col("pos") + F.col("size") - 1).cast("int").alias("last"), F.explode(F.sequence(F.col("pos"), (F.col("pos") + F.col("size") - 1).cast("int"))).alias("pos"))
+        .groupBy("key", "pos").agg(F.max(F.col("pos") < F.col("last")).alias("goes_on"))
+        .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("pos", "goes_on"))).alias("_runs")).withColumnRenamed("key", _KEY)
     )
     lines = F.split("text", "\n")
-    with_runs = docs.withColumn(_KEY, _row_key()).join(gone, _KEY, "left")
+    with_runs = docs.withColumn(_KEY, _row_key()).join(gone, _KEY, "left").withColumn("_lines", F.when(F.col("_runs").isNotNull(), lines))
+    # from lines with a word to all lines: where a run goes on, so do the blank lines up to its next line
+    numbers = F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), lambda i: _has_word(F.element_at("_lines", i + 1)))
+    upto = lambda x: F.when(x["goes_on"], F.element_at("_worded", x["pos"] + 2) - 1).otherwise(F.element_at("_worded", x["pos"] + 1))
+    all_gone = F.flatten(F.transform("_runs", lambda x: F.sequence(F.element_at("_worded", x["pos"] + 1), upto(x))))
+    with_runs = with_runs.withColumn("_worded", F.when(F.col("_runs").isNotNull(), numbers)).withColumn("_gone", F.when(F.col("_runs").isNotNull(), all_gone))
     edges = F.concat(F.array(F.lit(-1)), F.col("_gone"), F.array(F.size("_lines")))
     kept = F.transform(
         F.sequence(F.lit(1), F.size("_gone") + 1),
         lambda i: F.slice("_lines", F.element_at("_edges", i) + 2, F.element_at("_edges", i + 1) - F.element_at("_edges", i) - 1),
     )
-    cut = (
-        with_runs.withColumn("_lines", F.when(F.col("_gone").isNotNull(), lines)).withColumn("_edges", edges)
-        .withColumn("text", F.when(F.col("_gone").isNotNull(), F.array_join(F.flatten(kept), "\n")).otherwise(F.col("text")))
-    )
+    cut = with_runs.withColumn("_edges", edges).withColumn("_left", F.when(F.col("_gone").isNotNull(), F.array_join(F.flatten(kept), "\n")))
+    cut = cut.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).when(_has_word(F.col("_left")), F.col("_left")).otherwise(""))
     return cut.select(*docs.columns, F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("removed_lines"))
 
 
