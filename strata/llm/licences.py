@@ -21,7 +21,11 @@ SPELLINGS = [
     ("licence", "license"), ("sub license", "sublicense"), ("non commercial", "noncommercial"), ("acknowledgement", "acknowledgment"),
     ("copyright owner", "copyright holder"), ("organisation", "organization"), ("favour", "favor"), ("judgement", "judgment"), ("https", "http"),
 ]
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©|all rights reserved)\b?[^\n]*$"
+_YEAR = r"[\[<{(]?(\d{4}|yyyy|year)\b"
+#: A line that is a notice: with a sign or a year, since licences also have lines that merely begin with the word.
+_COPYRIGHT_LINE = (
+    rf"(?m)^[^\p{{L}}\p{{N}}\n©(]*(copyright:?\s*(\(c\)|©|{_YEAR})|©|\(c\)\s*(copyright\b|{_YEAR})|all rights reserved[^\p{{L}}\p{{N}}\n]*$)[^\n]*$"
+)
 
 
 def normalised(text: Column) -> Column:
@@ -36,6 +40,8 @@ def normalised(text: Column) -> Column:
 def whole_digest(normal: Column) -> Column:
     """Digest of a normalised text, whatever its line breaks; null if nothing is left of it."""
     flat = F.trim(F.regexp_replace(normal, r"\s+", " "))
+    for named, usual in SPELLINGS:  # also those that a line break had parted
+        flat = F.replace(flat, F.lit(named), F.lit(usual))
     return F.when(flat != "", F.sha2(flat, 256))
 
 

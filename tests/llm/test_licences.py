@@ -1,5 +1,8 @@
 """Known licences in changed spelling. Names in copyright lines are made up."""
 
+import re
+import textwrap
+
 from strata.llm.known_licences import KNOWN_LICENCES
 from strata.llm.licences import with_licences
 
@@ -19,6 +22,28 @@ def test_variants_of_known_texts(documents):
     assert got[None] == ("MIT", ["MIT"])
 
 
+def wrapped(text, width):
+    """The text with its paragraphs wrapped anew; copyright notices keep lines of their own."""
+    notice = re.compile(r"(?i)\W*(copyright (\(c\)|\[yyyy)|all rights reserved)")
+    out = []
+    for paragraph in re.split(r"\n\s*\n", text):
+        lines = paragraph.split("\n")
+        kept = [x for x in lines if notice.match(x)]
+        out.append("\n".join([*kept, textwrap.fill(" ".join(x.strip() for x in lines if x not in kept), width, break_long_words=False, break_on_hyphens=False)]))
+    return "\n\n".join(out)
+
+
+def test_licences_in_other_wraps(documents):
+    rows, names = [], {}
+    for name, text in KNOWN_LICENCES:
+        if len(text) > 600:
+            for new in (text, *(wrapped(text, width) for width in (60, 72, 79, 80))):
+                names[len(rows)] = name
+                rows.append((len(rows), new))
+    got = {r.doc_id: r.licence for r in with_licences(documents(rows)).collect()}
+    assert {(i, names[i], got[i]) for i in names if got[i] != names[i]} == set()
+
+
 def test_empty_table_and_clashing_columns(documents):
     docs = documents([]).withColumnRenamed("lang", "licence").withColumnRenamed("source", "digest")
     assert with_licences(docs).columns == ["doc_id", "text", "digest", "n_chars", "licence", "notices"]
