@@ -1,4 +1,10 @@
-"""Texts by which licences are known: short complete licences and the notices that name longer ones."""
+"""Texts by which licences are known: complete licences and the notices that name them.
+
+Longer licences are files in ``licence_texts``, named by their SPDX identifiers.
+"""
+
+import re
+from importlib.resources import files
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
@@ -41,6 +47,21 @@ Unless required by applicable law or agreed to in writing, software distributed
 IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
 
+
+
+def _complete() -> list[tuple[str, str]]:
+    """The licences kept as files, each also without the advice on its use that follows the terms."""
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("strata.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")}
+    texts["BSD-2-Clause"] = re.sub(r"(?ms)^3\. Neither.*?\n\n", "\n", texts["BSD-3-Clause"])
+    out = []
+    for name, text in sorted(texts.items()):
+        terms = re.match(r"(?s).*?END OF TERMS AND CONDITIONS", text)
+        out += [(name, text)] + ([(name, terms[0]), (name, terms[0].removesuffix("END OF TERMS AND CONDITIONS"))] if terms else [])
+        if name.startswith("BSD"):
+            out.append((name, re.sub(r"(?m)^\d\. ", "* ", text)))
+    return out
+
+
 #: SPDX identifier and text.
 KNOWN_LICENCES = [
     ("MIT", _MIT),
@@ -56,4 +77,5 @@ KNOWN_LICENCES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    *_complete(),
 ]

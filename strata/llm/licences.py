@@ -26,6 +26,12 @@ _YEAR = r"[\[<{(]?(\d{4}|yyyy|year)\b"
 _COPYRIGHT_LINE = (
     rf"(?m)^[^\p{{L}}\p{{N}}\n©(]*(copyright:?\s*(\(c\)|©|{_YEAR})|©|\(c\)\s*(copyright\b|{_YEAR})|all rights reserved[^\p{{L}}\p{{N}}\n]*$)[^\n]*$"
 )
+#: BSD licences name the holder in three places; any name counts as the same.
+_HOLDERS = [
+    (r"neither the names? of .{1,200}? nor the names of (its|any|their) contributors", "neither the name of the copyright holder nor the names of its contributors"),
+    (r"this software is provided by .{1,200}? as is and any express", "this software is provided by the copyright holders and contributors as is and any express"),
+    (r"in no event shall .{1,200}? be liable for any direct indirect", "in no event shall the copyright holder or contributors be liable for any direct indirect"),
+]
 
 
 def normalised(text: Column) -> Column:
@@ -42,6 +48,10 @@ def whole_digest(normal: Column) -> Column:
     flat = F.trim(F.regexp_replace(normal, r"\s+", " "))
     for named, usual in SPELLINGS:  # also those that a line break had parted
         flat = F.replace(flat, F.lit(named), F.lit(usual))
+    bsd = flat
+    for named, usual in _HOLDERS:
+        bsd = F.regexp_replace(bsd, named, usual)
+    flat = F.when(F.contains(flat, F.lit("redistribution and use in source and binary forms")), bsd).otherwise(flat)
     return F.when(flat != "", F.sha2(flat, 256))
 
 

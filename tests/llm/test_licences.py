@@ -42,6 +42,14 @@ def test_licences_in_other_wraps(documents):
                 rows.append((len(rows), new))
     got = {r.doc_id: r.licence for r in with_licences(documents(rows)).collect()}
     assert {(i, names[i], got[i]) for i in names if got[i] != names[i]} == set()
+    assert {"MIT", "ISC", "Zlib", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} <= set(names.values())
+
+
+def test_bsd_with_another_holder(documents):
+    text = dict(reversed(KNOWN_LICENCES))["BSD-3-Clause"]
+    other = text.replace("the University", "Example Ltd").replace("THE REGENTS AND CONTRIBUTORS", "THE COPYRIGHT HOLDERS AND CONTRIBUTORS")
+    assert other != text
+    assert [r.licence for r in with_licences(documents([(1, "Copyright 2020 Ann Example\n" + other)])).collect()] == ["BSD-3-Clause"]
 
 
 def test_empty_table_and_clashing_columns(documents):
