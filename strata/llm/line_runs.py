@@ -16,15 +16,16 @@ lines that occur at least twice take part after the first step.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table, stored
+from strata.llm.tables import free_name, read_table, stored
 from strata.operators.keys import dense_keys
 
 MIN_WORDS = 50
-_KEY = "_row_key"
 
 
 def _row_key() -> Column:
@@ -99,33 +100,56 @@ def repeated_line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     return found.join(first, name).where("start > first").select("key", "pos", "size")
 
 
-def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _without_lines(text: Column, runs: Column) -> Column:
+    """Lines that stay, and the number of those that go, where ``runs`` names lines with words by their place among such lines.
+
+    Where a run goes on after a line, the blank lines up to its next line go too.
+    """
+    number = lambda worded, place: F.element_at(worded, place + 1)
+    upto = lambda worded, x: F.when(x["goes_on"], number(worded, x["pos"] + 1) - 1).otherwise(number(worded, x["pos"]))
+    between = lambda lines, edges: F.transform(
+        F.sequence(F.lit(1), F.size(edges) - 1),
+        lambda i: F.slice(lines, F.element_at(edges, i) + 2, F.element_at(edges, i + 1) - F.element_at(edges, i) - 1),
+    )
+    left = lambda lines, gone: F.struct(
+        _let(F.concat(F.array(F.lit(-1)), gone, F.array(F.size(lines))), lambda edges: F.flatten(between(lines, edges))).alias("lines"),
+        F.size(gone).alias("removed"),
+    )
+    return _let(F.split(text, "\n"), lambda lines: _let(
+        F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: _has_word(F.element_at(lines, i + 1))),
+        lambda worded: _let(
+            F.flatten(F.transform(runs, lambda x: F.sequence(number(worded, x["pos"]), upto(worded, x)))),
+            lambda gone: left(lines, gone),
+        ),
+    ))
+
+
+def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS, removed: str = "removed_lines") -> DataFrame:
     """All documents with later copies of repeated runs cut out of ``text``.
 
-    Adds ``removed_lines`` (0 for most). A text of which no word is left becomes empty; null
-    and empty texts stay as they are. Other columns pass through untouched.
+    Adds ``removed`` (0 for most), which replaces a column of that name. A text of which no
+    word is left becomes empty; null and empty texts stay as they are. Other columns pass
+    through untouched, whatever their names.
     """
     runs = repeated_line_runs(docs.select("doc_id", "text"), min_words)
     gone = (
         runs.select("key", (F.col("pos") + F.col("size") - 1).cast("int").alias("last"), F.explode(F.sequence(F.col("pos"), (F.col("pos") + F.col("size") - 1).cast("int"))).alias("pos"))
         .groupBy("key", "pos").agg(F.max(F.col("pos") < F.col("last")).alias("goes_on"))
-        .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("pos", "goes_on"))).alias("_runs")).withColumnRenamed("key", _KEY)
+        .groupBy("key").agg(F.array_sort(F.collect_list(F.struct("pos", "goes_on"))).alias("runs"))
     )
-    lines = F.split("text", "\n")
-    with_runs = docs.withColumn(_KEY, _row_key()).join(gone, _KEY, "left").withColumn("_lines", F.when(F.col("_runs").isNotNull(), lines))
-    # from lines with a word to all lines: where a run goes on, so do the blank lines up to its next line
-    numbers = F.filter(F.sequence(F.lit(0), F.size("_lines") - 1), lambda i: _has_word(F.element_at("_lines", i + 1)))
-    upto = lambda x: F.when(x["goes_on"], F.element_at("_worded", x["pos"] + 2) - 1).otherwise(F.element_at("_worded", x["pos"] + 1))
-    all_gone = F.flatten(F.transform("_runs", lambda x: F.sequence(F.element_at("_worded", x["pos"] + 1), upto(x))))
-    with_runs = with_runs.withColumn("_worded", F.when(F.col("_runs").isNotNull(), numbers)).withColumn("_gone", F.when(F.col("_runs").isNotNull(), all_gone))
-    edges = F.concat(F.array(F.lit(-1)), F.col("_gone"), F.array(F.size("_lines")))
-    kept = F.transform(
-        F.sequence(F.lit(1), F.size("_gone") + 1),
-        lambda i: F.slice("_lines", F.element_at("_edges", i) + 2, F.element_at("_edges", i + 1) - F.element_at("_edges", i) - 1),
+    row = F.struct(*docs.columns)  # keeps the documents' own column names apart from those used here
+    cut = docs.select(row.alias("row"), _row_key().alias("key")).join(gone, "key", "left").select(
+        "row", F.when(F.col("runs").isNotNull(), _without_lines(F.col("row.text"), F.col("runs"))).alias("left")
     )
-    cut = with_runs.withColumn("_edges", edges).withColumn("_left", F.when(F.col("_gone").isNotNull(), F.array_join(F.flatten(kept), "\n")))
-    cut = cut.withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).when(_has_word(F.col("_left")), F.col("_left")).otherwise(""))
-    return cut.select(*docs.columns, F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("removed_lines"))
+    text = F.array_join("left.lines", "\n")
+    text = F.when(F.col("left").isNull(), F.col("row.text")).when(_has_word(text), text).otherwise("").alias("text")
+    others = [c for c in docs.columns if c != removed]
+    return cut.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in others], F.coalesce("left.removed", F.lit(0)).alias(removed))
 
 
 def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,9 +159,11 @@ def documents_without_repeated_runs(spark: SparkSession, folder: str) -> DataFra
 
 def drop_repeated_runs(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents with repeated passages cut; those with nothing left go, and ``n_chars`` follows the text."""
-    cut = without_repeated_runs(docs)
-    changed = F.col("removed_lines") > 0
-    cut = cut.where(~(changed & (F.col("text") == "")))
+    removed = free_name(docs, "removed_lines")
+    # stored, so that the filter reads the cut texts instead of computing them a second time
+    cut = stored(without_repeated_runs(docs, removed=removed), "cut")
+    changed = F.col(removed) > 0
+    kept = cut.where(~changed | (F.col("text") != ""))
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(changed, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return cut.select(*docs.columns)
+        kept = kept.withColumn("n_chars", F.when(changed, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return kept.select(*docs.columns)

@@ -27,11 +27,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from strata.llm import words
 from strata.llm.components import components
-from strata.llm.tables import read_table, stored
+from strata.llm.tables import free_name, read_table, stored
 
 WORDS = 5
 BANDS, ROWS = 48, 5
@@ -236,6 +237,16 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without near copies: of each group the smallest id stays, unchanged."""
-    gone = near_copies(docs).where(~is_kept()).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without near copies: of each group the smallest id stays, unchanged.
+
+    Of several rows with one id, the first by text stays. Rows without an id all stay.
+    """
+    groups = near_copies(docs).where(F.col("doc_id").isNotNull())
+    groups = stored(groups.groupBy("doc_id").agg(F.max(~is_kept()).alias("copy"), F.count(F.lit(1)).alias("n")).where("copy or n > 1"), "copies")
+    single = docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    repeated = groups.where("not copy").select("doc_id")
+    if repeated.isEmpty():
+        return single
+    number = free_name(docs, "number")
+    rows = docs.join(repeated, "doc_id", "left_semi").withColumn(number, F.row_number().over(W.partitionBy("doc_id").orderBy("text")))
+    return single.unionByName(rows.where(F.col(number) == 1).select(*docs.columns))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.tables import read_table
+from strata.llm.tables import free_name, read_table
 
 DECAY = 0.7
 #: Distances of the second and third letter of a triple from its first.
@@ -292,4 +292,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents whose score is below 0.5, unchanged."""
     model = fit(docs, read_table(spark, folder, "labels"))
-    return with_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < 0.5).drop("_toxicity")
+    score = free_name(docs, "toxicity")
+    return with_toxicity(docs, model, score).where(F.col(score) < 0.5).drop(score)

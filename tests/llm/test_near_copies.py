@@ -56,7 +56,7 @@ def test_one_of_each_group_stays(spark, documents, rows):
     want = expected(rows)
     got = drop_near_copies(spark, documents(rows + [(None, "no id at all"), (3, "one two")]), "")
     ids = [r.doc_id for r in got.collect()]
-    assert sorted(ids, key=str) == sorted([i for i, _ in rows if want[i][1] == i] + [None, 3], key=str)
+    assert sorted(ids, key=str) == sorted([i for i, _ in rows if want[i][1] == i] + [None], key=str)
     assert got.columns == ["doc_id", "text", "lang", "source", "n_chars"]
 
 
