@@ -28,7 +28,9 @@ from strata.llm.tables import read_table
 #: How byte-level vocabularies of this kind part a text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Known words are forgotten beyond this many characters, which bounds memory and changes no result.
-KEPT_CHARACTERS = 8_000_000
+KEPT_CHARACTERS = 2_000_000
+#: About so many ids are decoded together.
+DECODED_IDS = 1 << 19
 _NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -182,13 +184,20 @@ class Coder:
 
     def encode_arrow(self, texts: pa.Array) -> pa.Array:
         """Lists of ids; a null text counts as empty."""
-        parts = [self.encode([t or "" for t in texts.slice(a, b - a).to_pylist()]) for a, b in words.slices(texts)]
-        lists = [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32())) for ids, starts in parts]
+        lists = []
+        for a, b in words.slices(texts):
+            ids, starts = self.encode([t or "" for t in texts.slice(a, b - a).to_pylist()])
+            lists.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32())))
         return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 
     def decode_arrow(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Null lists count as empty; ids that the vocabulary lacks are left out."""
-        ids = ids.cast(pa.list_(pa.int64())).fill_null([])
+        ends = ids.offsets.to_numpy()[1:] - ids.offsets[0].as_py() if len(ids) else np.zeros(0, np.int64)
+        edges = np.flatnonzero(np.diff(ends // DECODED_IDS, prepend=0, append=-1))  # lists of about so many ids together
+        return pa.concat_arrays([self._decode(ids.slice(a, b - a)) for a, b in zip([0, *edges], [*edges, len(ids)])])
+
+    def _decode(self, ids: pa.Array) -> pa.Array:
+        ids = ids.fill_null([])
         starts = ids.offsets.to_numpy()
         one = ids.flatten().fill_null(-1).to_numpy(zero_copy_only=False)
         there = (one >= 0) & (one < len(self.vocabulary.starts) - 1)
@@ -232,11 +241,26 @@ def with_decoded_text(coded: DataFrame, column: str = "text", ids: str = "ids",
     return coded.withColumn(column, decode(F.col(ids)))
 
 
+def with_round_trip(docs: DataFrame, column: str = "coded", text: str = "text", tokenizer_file: str | None = None) -> DataFrame:
+    """Add ``ids`` and the ``text`` decoded from them as one struct, for which a task needs one Python worker only."""
+    shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    coders: list[Coder] = []
+
+    @F.arrow_udf("ids array<int>, text string")
+    def code(texts: pa.Array) -> pa.Array:
+        if not coders:
+            coders.append(Coder(shared.value))
+        ids = coders[0].encode_arrow(texts)
+        return pa.StructArray.from_arrays([ids, coders[0].decode_arrow(ids)], names=["ids", "text"])
+
+    return docs.withColumn(column, code.asNondeterministic()(F.col(text)))
+
+
 def document_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded text, for all documents."""
-    coded = with_token_ids(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
-    return with_decoded_text(coded).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+    coded = with_round_trip(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return coded.select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -38,6 +39,13 @@ def test_ids_and_text_equal_the_library(spark, library):
         assert got[i].decoded == library.decode(ids, skip_special_tokens=False) == (t or "")
 
 
+def test_ids_are_decoded_in_slices(library, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "DECODED_IDS", 7)
+    lists = [[464], [], [464] * 20, [50256, 220], [], [3797] * 7, []]
+    got = byte_pairs.Coder(byte_pairs.read_vocabulary()).decode_arrow(pa.array(lists, pa.list_(pa.int32())).slice(1)).to_pylist()
+    assert got == [library.decode(x, skip_special_tokens=False) for x in lists[1:]]
+
+
 def test_ids_that_form_no_text(spark, library):
     rng = random.Random(6)
     lists = [[rng.randrange(50257) for _ in range(rng.randint(0, 9))] for _ in range(300)] + [[library.token_to_id("Ã"), 50256]]
