@@ -544,27 +544,28 @@ def new_warehouse(spark: SparkSession) -> W.Warehouse:
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the six feeds into typed bronze tables of a new warehouse; row counts."""
-    return new_warehouse(spark).load_bronze(source_feeds(spark, source_dir))
+    """Load the six feeds into the typed bronze tables, replacing their content; row counts."""
+    return jobs_warehouse(spark).load_bronze(source_feeds(spark, source_dir))
 
 
 def typed_bronze_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load bronze and list its declared column types and text limits."""
-    wh = new_warehouse(spark)
+    """Create both layers with their declared columns, load bronze, and list its types and text limits."""
+    wh = jobs_warehouse(spark)
+    wh.create_silver()
     wh.load_bronze(source_feeds(spark, source_dir))
     return wh.layer_columns()
 
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load bronze, then rebuild the six silver tables; row counts."""
-    wh = new_warehouse(spark)
+    wh = jobs_warehouse(spark)
     wh.load_bronze(source_feeds(spark, source_dir))
     return wh.load_silver()
 
 
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load bronze and silver, then publish the star schema; row counts."""
-    wh = new_warehouse(spark)
+    wh = jobs_warehouse(spark)
     wh.load_bronze(source_feeds(spark, source_dir))
     wh.load_silver()
     return wh.publish_gold()
@@ -572,7 +573,7 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load all layers, then count the violations of every check."""
-    wh = new_warehouse(spark)
+    wh = jobs_warehouse(spark)
     wh.load_bronze(source_feeds(spark, source_dir))
     wh.load_silver()
     wh.publish_gold()
@@ -580,8 +581,8 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole refresh, bronze to quality report, in a new warehouse."""
-    return new_warehouse(spark).refresh(source_feeds(spark, source_dir))
+    """The whole refresh, bronze to quality report."""
+    return jobs_warehouse(spark).refresh(source_feeds(spark, source_dir))
 
 
 def load_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -592,7 +593,7 @@ def load_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the raw sales table twice over; the stored table holds it exactly once."""
-    wh = new_warehouse(spark)
+    wh = jobs_warehouse(spark)
     sales = read_parquet_feed(spark, source_dir, "crm_sales_details")
     wh.replace_table("bronze", "crm_sales_details", sales)
     return wh.replace_table("bronze", "crm_sales_details", sales)

@@ -18,16 +18,19 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from strata.operators.joins import lookup
 from strata.plans import checks as C
 from strata.plans.customers import QUARANTINE_TABLE, cleanse_extract_rows, public_columns, upsert_customers
 from strata.plans import gold as G
 from strata.plans import silver as S
 from strata.sources.extract import CUSTOMER_FIELDS, accepted_rows, parse_extract_lines, quarantine_rows
-from strata.sources.schemas import BRONZE, FEEDS, SILVER, text_limits, type_name
+from strata.sources.schemas import BRONZE, FEEDS, SILVER, read_schema, text_limits, type_name
 from strata.sources.storage import TableStore, enforce_text_limits, read_marker, write_marker
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+PUBLICATION_VIEW = "gold_publication"
 REPORT_TABLE = "quality_report"
 EXTRACT_TABLE = "crm_cust_info_extract"
 REFRESH_STEPS = ("bronze", "silver", "gold", "report")
@@ -103,9 +106,6 @@ class Warehouse:
         for name in names:
             typed = enforce_text_limits(feeds[name], BRONZE[name], name)
             counts.append((name, self._write_counted(self.bronze, typed, name)))
-            if name == "crm_cust_info" and self.bronze.current_path(EXTRACT_TABLE) is not None:
-                # the new feed replaced rows added from extracts, so those lines may be loaded again
-                self.bronze.write(self.bronze.read(EXTRACT_TABLE).limit(0), EXTRACT_TABLE)
         return self._counts(counts)
 
     def layer_columns(self) -> DataFrame:
@@ -133,6 +133,25 @@ class Warehouse:
             "erp_px_cat_g1v2": lambda: S.copy_categories(b("erp_px_cat_g1v2")),
         }
 
+    def create_silver(self) -> None:
+        """Give every silver table its declared columns, without rows; tables that exist stay as they are."""
+        for name, declared in SILVER.items():
+            if self.silver.current_path(name) is None:
+                self.silver.write(self.spark.createDataFrame([], read_schema(declared)), name)
+
+    def silver_table(self, name: str) -> DataFrame:
+        """A silver table as it stands, customers with all changes that extracts brought."""
+        changes = self.silver.part_paths(name) if name == "crm_cust_info" else []
+        if not changes:
+            return self.silver.read(name).select(*SILVER[name].fieldNames())
+        base = self.spark.read.parquet(self.silver.current_path(name))
+        return public_columns(upsert_customers(public_columns(base), self.spark.read.parquet(*changes)))
+
+    def append_sales(self, lines: DataFrame, part: str | None = None) -> None:
+        """Clean raw sales lines and add them to the silver sales table; a named part is added once."""
+        cleaned = enforce_text_limits(S.clean_sales(lines), SILVER["crm_sales_details"], "crm_sales_details")
+        self.silver.append(cleaned, "crm_sales_details", part)
+
     def load_silver(self) -> DataFrame:
         """Rebuild the six silver tables from bronze, in order; return row counts.
 
@@ -154,7 +173,7 @@ class Warehouse:
         the published dimensions. The three versions become current in one commit, and
         are then registered as views for SQL users.
         """
-        s = self.silver.read
+        s = self.silver_table
         dim_c = G.build_dim_customers(s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101"))
         dim_p = G.build_dim_products(s("crm_prd_info"), s("erp_px_cat_g1v2"))
         paths = {
@@ -167,16 +186,48 @@ class Warehouse:
         paths["fact_sales"] = self.gold.write(fact, "fact_sales")
         self.gold.commit_manifest(paths)
         self.register_views()
+        for name in GOLD_TABLES:
+            self.gold.remove_replaced(name)
         return self._counts([(n, self.spark.read.parquet(paths[n]).count()) for n in GOLD_TABLES])
 
     def register_views(self) -> None:
         """Name the published gold tables in the current database (``dim_customers`` …).
 
-        The views are permanent: every session that uses the same catalog can query them.
+        The views are permanent: every session that uses the same catalog can query them. All of them
+        read the view ``gold_publication``, which one statement replaces, so SQL users always see
+        tables of one publication.
         """
-        for name, path in self.gold.published().items():
+        tables = {name: (path, self.spark.read.parquet(path).schema) for name, path in self.gold.published().items()}
+        if not tables:
+            return
+        branches = []
+        for name, (path, schema) in tables.items():
+            row = ", ".join(f"'{c}', `{c}`" for c in schema.fieldNames())
+            rows = [f"named_struct({row}) AS {t}" if t == name else f"CAST(NULL AS {x.simpleString()}) AS {t}" for t, (_, x) in tables.items()]
             files = path.replace("`", "``")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{files}`")
+            branches.append(f"SELECT '{name}' AS table_name, {', '.join(rows)} FROM parquet.`{files}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {PUBLICATION_VIEW} AS {' UNION ALL '.join(branches)}")
+        for name, (_, schema) in tables.items():
+            view = f"SELECT {', '.join(f'{name}.`{c}`' for c in schema.fieldNames())} FROM {PUBLICATION_VIEW} WHERE table_name = '{name}'"
+            if not self._shows(name, view):
+                self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {view}")
+
+    def _shows(self, name: str, text: str) -> bool:
+        """Whether a view of that name and text is there already."""
+        if not self.spark.catalog.tableExists(name):
+            return False
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'View Text'").first()
+        return described is not None and described.data_type == text
+
+    def published_sales(self) -> DataFrame:
+        """Each published fact row with its customer and product, NULL where it has none."""
+        fact, customers, products = (self.gold_table(t) for t in ("fact_sales", "dim_customers", "dim_products"))
+        customers = customers.select(F.col("customer_key").alias("_ck"), "customer_id", "customer_number", "last_name", "country")
+        products = products.select(F.col("product_key").alias("_pk"), "product_number", "category")
+        rows = lookup(lookup(fact, customers, "customer_key", "_ck"), products, "product_key", "_pk")
+        return rows.select(
+            "order_number", "order_date", "sales_amount", "quantity", "customer_id", "customer_number", "last_name", "country", "product_number", "category"
+        )
 
     def gold_table(self, name: str) -> DataFrame:
         return self.gold.read_published(name)
@@ -190,7 +241,7 @@ class Warehouse:
         share one aggregation (see :func:`strata.plans.checks.violation_counts`), so each
         table is scanned once or twice instead of once per check.
         """
-        s, g = self.silver.read, self.gold_table
+        s, g = self.silver_table, self.gold_table
         parts = C.violation_counts(
             s("crm_cust_info"), s("crm_prd_info"), self.bronze.read("crm_sales_details"),
             s("crm_sales_details"), s("erp_cust_az12"), s("erp_loc_a101"), s("erp_px_cat_g1v2"),
@@ -244,54 +295,48 @@ class Warehouse:
     def ingest_customer_extract(self, lines: DataFrame) -> DataFrame:
         """Parse extract lines, quarantine rejected ones, append accepted ones to bronze.
 
-        Returns the parsed lines. The bronze customer table gets a new version holding
-        its previous rows and the accepted extract rows. A line is known by its file and
-        number: loading a file again adds nothing, and quarantine keeps the rejected lines
-        of all files.
+        Returns the parsed lines. The accepted rows are added to the bronze customers together
+        with their file and line number, in one write, so a line is loaded once even if a load
+        stops halfway and is repeated. Quarantine keeps the rejected lines of all files.
         """
         parsed = parse_extract_lines(lines).select("file", "line_no", "line", "reason", *CUSTOMER_FIELDS, "rejected")
         parsed = self.spark.read.parquet(self.bronze.write(parsed, f"{EXTRACT_TABLE}_delivery"))
-        new, rejected, known = parsed, quarantine_rows(parsed), parsed.limit(0)
-        if self.bronze.current_path(EXTRACT_TABLE) is not None:
-            known = self.bronze.read(EXTRACT_TABLE)
-            new = parsed.join(known.select("file", "line_no"), ["file", "line_no"], "left_anti").select(*parsed.columns)
-        if self.bronze.current_path(QUARANTINE_TABLE) is not None:
-            rejected = self.bronze.read(QUARANTINE_TABLE).unionByName(rejected).dropDuplicates(["file", "line_no"])
-        self.bronze.write(rejected, QUARANTINE_TABLE)
-        accepted = enforce_text_limits(accepted_rows(new).select(*CUSTOMER_FIELDS), BRONZE["crm_cust_info"],
-                                       "crm_cust_info")
-        previous = self.bronze.read("crm_cust_info")
-        self.bronze.write(previous.unionByName(accepted), "crm_cust_info")
-        self.bronze.write(known.unionByName(new), EXTRACT_TABLE)
+        line = ["file", "line_no"]
+
+        def unknown(rows: DataFrame, name: str) -> DataFrame:
+            loaded = self.bronze.part_paths(name)
+            return rows.join(self.spark.read.parquet(*loaded).select(*line), line, "left_anti").select(*rows.columns) if loaded else rows
+
+        accepted = unknown(accepted_rows(parsed), "crm_cust_info")
+        declared = StructType([*BRONZE["crm_cust_info"].fields, *(parsed.schema[c] for c in line)])
+        self.bronze.append(enforce_text_limits(accepted, declared, "crm_cust_info"), "crm_cust_info")
+        self.bronze.append(unknown(quarantine_rows(parsed), QUARANTINE_TABLE), QUARANTINE_TABLE)
         return parsed.select("file", "line_no", *CUSTOMER_FIELDS, "rejected")
 
-    def apply_customer_extract(self, lines: DataFrame) -> DataFrame:
+    def apply_customer_extract(self, lines: DataFrame, part: str | None = None) -> DataFrame:
         """Upsert extract lines into the stored silver customers; returns the table.
 
-        Rejected lines are added to the silver quarantine table (once per file and
-        line), accepted rows replace or add customers. Applying the same lines again
-        leaves both tables with the same content.
+        Only the delivery itself is written: its accepted rows as changes to the customers, which
+        are merged when the table is read, and its rejected lines to quarantine. Applying the
+        same lines again leaves both tables with the same content; a named ``part`` is stored once.
         """
         # the parsed lines feed two writes; keep them instead of parsing twice
         parsed = parse_extract_lines(lines).persist()
         try:
-            rejected = quarantine_rows(parsed)
-            if self.silver.current_path(QUARANTINE_TABLE) is not None:
-                previous = self.silver.read(QUARANTINE_TABLE)
-                rejected = previous.unionByName(rejected).dropDuplicates(["file", "line_no"])
-            self.silver.write(rejected, QUARANTINE_TABLE)
-            rows = cleanse_extract_rows(accepted_rows(parsed))
-            updated = upsert_customers(self.silver.read("crm_cust_info"), rows)
-            self.silver.write(updated, "crm_cust_info")
+            self.silver.append(quarantine_rows(parsed), QUARANTINE_TABLE, part)
+            self.silver.append(cleanse_extract_rows(accepted_rows(parsed)), "crm_cust_info", part)
         finally:
             parsed.unpersist()
-        return public_columns(self.silver.read("crm_cust_info"))
+        return self.silver_table("crm_cust_info")
+
+    def quarantine(self) -> DataFrame:
+        """Lines that were rejected on their way into the silver customers, each once."""
+        return self.silver.read(QUARANTINE_TABLE).dropDuplicates(["file", "line_no"])
 
     def replace_table(self, layer: str, name: str, df: DataFrame) -> DataFrame:
         """Replace a stored table with ``df`` and return the stored content."""
         store = {"bronze": self.bronze, "silver": self.silver, "gold": self.gold, "reports": self.reports}[layer]
-        store.write(df, name)
-        return store.read(name)
+        return self.spark.read.parquet(store.write(df, name))
 
 
 # ---------------------------------------------------------------------------

@@ -11,6 +11,10 @@ published together: their versions are written first, then one manifest naming a
 them is committed the same way, and readers resolve the tables through the newest
 committed manifest.
 
+Rows can also be added to a table, as parts that belong to its current version. Each part has a
+name and is added once, so a load that is repeated after a stop adds nothing twice. A new version
+starts without parts.
+
 File system access goes through Hadoop's ``FileSystem`` API of the running session, so
 the same code works on a local disk, HDFS or an object store.
 """
@@ -30,6 +34,7 @@ from strata.sources.schemas import read_schema, text_limits
 
 COMMIT_MARKER = "_SUCCESS"
 _VERSION_PREFIX = "v="
+_PARTS_PREFIX = "parts-"
 _MANIFEST = "_manifest"
 
 
@@ -133,6 +138,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: list[str] = []  # version folders that this object wrote
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -159,13 +165,48 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._made.append(path)
         return path
 
     def read(self, name: str) -> DataFrame:
+        """The current version of a table with the rows added to it, in the columns of that version."""
         path = self.current_path(name)
         if path is None:
             raise FileNotFoundError(f"no committed version of table {name!r} under {self.root}")
-        return self.spark.read.parquet(path)
+        base = self.spark.read.parquet(path)
+        parts = self.part_paths(name)
+        return self.spark.read.schema(base.schema).parquet(path, *parts) if parts else base
+
+    def remove_replaced(self, name: str, keep: int = 2) -> None:
+        """Remove the versions of ``name`` that this object itself wrote, but for the last ``keep``."""
+        own = [p for p in self._made if p.startswith(f"{self.table_dir(name)}/")]
+        for path in own[:-keep]:
+            fs, hpath = _fs(self.spark, path)
+            fs.delete(hpath, True)
+            self._made.remove(path)
+
+    # -- rows added to a table ---------------------------------------------
+
+    def part_paths(self, name: str) -> list[str]:
+        """Folders with rows added to the current version of ``name``, each complete."""
+        current = self.current_path(name)
+        if current is None:
+            return []
+        folder = f"{self.table_dir(name)}/{_PARTS_PREFIX}{current.rsplit(_VERSION_PREFIX, 1)[1]}"
+        return [f"{folder}/{p}" for p in list_names(self.spark, folder) if exists(self.spark, f"{folder}/{p}/{COMMIT_MARKER}")]
+
+    def append(self, df: DataFrame, name: str, part: str | None = None) -> bool:
+        """Add rows to the current version of ``name``, which starts empty if there is none.
+
+        A named part is added once: if it is already there, nothing happens. Returns whether rows were added.
+        """
+        part = part or uuid.uuid4().hex
+        current = self.current_path(name) or self.write(df.limit(0), name)
+        if any(p.rsplit("/", 1)[1].startswith(f"{part}~") for p in self.part_paths(name)):
+            return False
+        folder = f"{self.table_dir(name)}/{_PARTS_PREFIX}{current.rsplit(_VERSION_PREFIX, 1)[1]}"
+        df.write.mode("errorifexists").parquet(f"{folder}/{part}~{uuid.uuid4().hex[:8]}")
+        return True
 
     # -- tables published together ----------------------------------------
 
@@ -237,3 +278,10 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def stream_name(spark: SparkSession, checkpoint_dir: str) -> str:
+    """A name for the stream with this checkpoint folder, the same after every restart."""
+    marker = f"{checkpoint_dir.rstrip('/')}/stream_name"
+    write_marker(spark, marker, uuid.uuid4().hex)
+    return read_marker(spark, marker)

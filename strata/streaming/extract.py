@@ -10,14 +10,15 @@ nothing. The stream's checkpoint records which files were applied.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.plans.customers import public_columns
 from strata.plans.warehouse import Warehouse
+from strata.sources.storage import stream_name
 
 EXTRACT_LINE_SCHEMA = "file STRING, line_no BIGINT, line STRING"
-CUSTOMER_TABLE = "crm_cust_info"
 
 
 def extract_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -34,11 +35,16 @@ def start_customer_extract(
     checkpoint_dir: str,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Apply extract files from ``landing_dir`` to the warehouse's silver customers."""
 
+    name = stream_name(spark, checkpoint_dir)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        warehouse.apply_customer_extract(batch)
+        warehouse.apply_customer_extract(batch, f"{name}-{batch_id}")
+        if after_batch:
+            after_batch()
 
     writer = extract_stream(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(apply).option(
         "checkpointLocation", checkpoint_dir
@@ -52,4 +58,4 @@ def run_customer_extract(spark: SparkSession, landing_dir: str, warehouse: Wareh
                          max_files_per_trigger: int | None = 1) -> DataFrame:
     """Apply every extract file now in the landing folder; return the customer table."""
     start_customer_extract(spark, landing_dir, warehouse, checkpoint_dir, max_files_per_trigger).awaitTermination()
-    return public_columns(warehouse.silver.read(CUSTOMER_TABLE))
+    return warehouse.silver_table("crm_cust_info")

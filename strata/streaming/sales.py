@@ -3,9 +3,10 @@
 Sales lines land as Parquet files in a folder; Structured Streaming picks up new files
 and applies the same cleaning as the batch silver build (:func:`strata.plans.silver.clean_sales`).
 
-* :func:`start_sales_cleaning` appends cleaned lines to the silver sales folder through
-  Spark's file sink, whose commit log makes every line appear exactly once, also when
-  the query is stopped mid-batch and restarted from its checkpoint.
+* :func:`start_sales_cleaning` appends cleaned lines to the silver sales table of a
+  warehouse. Each batch is one part of the table, named after the stream and the batch, so
+  every line appears exactly once, also when the query is stopped mid-batch and restarted
+  from its checkpoint.
 * :func:`start_monthly_sales` keeps monthly totals in streaming state. There is no
   watermark, so a line for a month long past still updates its month; the state holds
   one row per calendar month. After each batch the full totals are written as a new
@@ -14,14 +15,17 @@ and applies the same cleaning as the batch silver build (:func:`strata.plans.sil
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.cleansing import month_start
 from strata.plans import silver as S
+from strata.plans.warehouse import Warehouse
 from strata.sources.schemas import BRONZE, read_schema
-from strata.sources.storage import TableStore
+from strata.sources.storage import TableStore, stream_name
 
 MONTHLY_SALES_TABLE = "monthly_sales"
 
@@ -45,28 +49,32 @@ def _with_trigger(writer, available_now: bool, processing_time: str | None):
 def start_sales_cleaning(
     spark: SparkSession,
     landing_dir: str,
-    silver_dir: str,
+    warehouse: Warehouse,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    after_batch: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Clean arriving sales lines and append them to the silver sales folder."""
-    cleaned = S.clean_sales(sales_stream(spark, landing_dir, max_files_per_trigger))
-    writer = (
-        cleaned.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    return _with_trigger(writer, available_now, processing_time).start(silver_dir)
+    """Clean arriving sales lines and append them to the warehouse's silver sales."""
+    name = stream_name(spark, checkpoint_dir)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        warehouse.append_sales(batch, f"{name}-{batch_id}")
+        if after_batch:
+            after_batch()
+
+    lines = sales_stream(spark, landing_dir, max_files_per_trigger)
+    writer = lines.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint_dir)
+    return _with_trigger(writer, available_now, processing_time).start()
 
 
-def run_sales_cleaning(spark: SparkSession, landing_dir: str, silver_dir: str, checkpoint_dir: str,
+def run_sales_cleaning(spark: SparkSession, landing_dir: str, warehouse: Warehouse, checkpoint_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file now in the landing folder, then return the silver sales table."""
-    query = start_sales_cleaning(spark, landing_dir, silver_dir, checkpoint_dir, max_files_per_trigger)
+    query = start_sales_cleaning(spark, landing_dir, warehouse, checkpoint_dir, max_files_per_trigger)
     query.awaitTermination()
-    return spark.read.parquet(silver_dir)
+    return warehouse.silver_table("crm_sales_details")
 
 
 def monthly_totals(cleaned: DataFrame) -> DataFrame:
