@@ -22,7 +22,7 @@ from strata.sources.feeds import read_csv_feeds
 
 
 def _job_names() -> list[str]:
-    skip = {"Layers", "source_feeds", "new_warehouse", "jobs_warehouse", "stored_silver", "read_parquet_feed", "read_table", "new_workspace"}
+    skip = {"Layers", "source_feeds", "new_warehouse", "jobs_warehouse", "published_warehouse", "stored_silver", "read_parquet_feed", "read_table", "new_workspace"}
     return sorted(n for n, f in vars(jobs).items() if callable(f) and not n.startswith("_") and n not in skip
                   and getattr(f, "__module__", "") == jobs.__name__)
 

@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.plans import baskets as B
 from strata.plans import checks as C
 from strata.plans import reports as A
 from strata.plans import gold as G
 from strata.plans import silver as S
 from strata.plans import warehouse as W
+from strata.plans.customers import changes_by_file
+from strata.plans.forecast import sales_forecast as sales_forecasts
 from strata.sources.feeds import read_parquet_feed, read_table
 from strata.sources.schemas import FEEDS, SILVER
 from strata.sources.storage import enforce_text_limits, new_workspace, shared_root
@@ -444,6 +447,12 @@ def unknown_sales_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.unknown_sales_keys(w.sales, w.products, w.customers)
 
 
+def repeated_lookup_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated keys in the tables that the star schema searches, and the rows that they add."""
+    w = Layers(spark, source_dir)
+    return C.repeated_lookup_keys(w.customers, w.demographics, w.locations, w.products, w.categories, w.sales, w.dim_products, w.dim_customers)
+
+
 # ---------------------------------------------------------------------------
 # reports
 # ---------------------------------------------------------------------------
@@ -528,6 +537,17 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.customer_segments(w.sales, w.customers, w.locations)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products in the same order, with their lift."""
+    return B.products_bought_together(Layers(spark, source_dir).sales)
+
+
+def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales forecasts per category for 2024, next to the actual sales, and for 2025."""
+    w = Layers(spark, source_dir)
+    return sales_forecasts(w.fact_sales, w.dim_products)
+
+
 # ---------------------------------------------------------------------------
 # stored layers
 # ---------------------------------------------------------------------------
@@ -585,6 +605,30 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs_warehouse(spark).refresh(source_feeds(spark, source_dir))
 
 
+def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load bronze and silver as of now; the run's rows of the load log."""
+    return W.Warehouse(spark, jobs_warehouse(spark).root).load_with_history(source_feeds(spark, source_dir))
+
+
+def published_warehouse(spark: SparkSession, source_dir: str) -> W.Warehouse:
+    """The jobs' warehouse with all layers loaded from the source folder."""
+    wh = jobs_warehouse(spark)
+    wh.load_bronze(source_feeds(spark, source_dir))
+    wh.load_silver()
+    wh.publish_gold()
+    return wh
+
+
+def refresh_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all layers, then store the three reports from the published star schema."""
+    return published_warehouse(spark, source_dir).refresh_reports()
+
+
+def data_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all layers, then profile every column of the silver tables and the star schema."""
+    return published_warehouse(spark, source_dir).data_catalog()
+
+
 def load_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
     """ERP locations stamped with the run's load time (as the silver location build does)."""
     raw = read_parquet_feed(spark, source_dir, "erp_loc_a101")
@@ -618,3 +662,8 @@ def upsert_customers_from_extract(spark: SparkSession, source_dir: str) -> DataF
     lines = read_table(spark, source_dir, "feed_lines")
     wh.apply_customer_extract(lines)
     return wh.apply_customer_extract(lines)
+
+
+def customer_changes_from_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New, replaced and unchanged customers per delivery file."""
+    return changes_by_file(Layers(spark, source_dir).customers, read_table(spark, source_dir, "delivery_lines"))

@@ -342,6 +342,35 @@ def violation_counts(
     ]
 
 
+def repeated_lookup_keys(
+    customers: DataFrame, demographics: DataFrame, locations: DataFrame, products: DataFrame, categories: DataFrame,
+    sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame,
+) -> DataFrame:
+    """Keys that occur more than once where the star schema looks them up, and the rows that this adds.
+
+    Both sides are counted per key, so the multiplied rows never come into being.
+    """
+    current = products.where(F.col("prd_end_dt").isNull())
+    searches = [
+        ("demographics", customers, "cst_key", demographics, "cid"),
+        ("location", customers, "cst_key", locations, "cid"),
+        ("category", current, "cat_id", categories, "id"),
+        ("product", sales, "sls_prd_key", dim_products, "product_number"),
+        ("customer", sales, "sls_cust_id", dim_customers, "customer_id"),
+    ]
+    found = None
+    for name, asking, key, searched, column in searches:
+        repeated = searched.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("key")).agg(F.count(F.lit(1)).alias("matches")).where("matches > 1")
+        asked = asking.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(F.count(F.lit(1)).alias("rows"))
+        rows = F.coalesce("rows", F.lit(0))
+        part = repeated.join(asked, "key", "left").select(
+            F.lit(name).alias("lookup"), F.col("key").cast("string").alias("key_value"), "matches",
+            rows.alias("referring_rows"), (rows * (F.col("matches") - 1)).alias("extra_rows"),
+        )
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the results (DuckDB)
 # ---------------------------------------------------------------------------
@@ -446,3 +475,15 @@ SELECT 'customer' AS kind, CAST(sls_cust_id AS VARCHAR) AS value, count(*) AS li
 FROM ss WHERE NOT EXISTS (SELECT 1 FROM sc WHERE sc.cst_id = ss.sls_cust_id)
 GROUP BY sls_cust_id
 """
+
+_LOOKUPS = [
+    ("demographics", "sc", "cst_key", "sd", "cid"), ("location", "sc", "cst_key", "sl", "cid"),
+    ("category", "(SELECT * FROM sp WHERE prd_end_dt IS NULL)", "cat_id", "sg", "id"),
+    ("product", "ss", "sls_prd_key", "dp", "product_number"), ("customer", "ss", "sls_cust_id", "dc", "customer_id"),
+]
+REPEATED_LOOKUP_KEYS_SQL = f"WITH {G.GOLD_CTES}" + " UNION ALL ".join(
+    f"""SELECT '{name}' AS lookup, k::VARCHAR AS key_value, matches, referring_rows, referring_rows * (matches - 1) AS extra_rows
+FROM (SELECT k, matches, (SELECT count(*) FROM {asking} WHERE {key} = k) AS referring_rows
+      FROM (SELECT {column} AS k, count(*) AS matches FROM {searched} WHERE {column} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))"""
+    for name, asking, key, searched, column in _LOOKUPS
+)

@@ -11,7 +11,7 @@ runs the stored table carries the winning extract position in three extra column
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import cleansing as R
@@ -81,6 +81,36 @@ def apply_extract(customers: DataFrame, lines: DataFrame) -> DataFrame:
     return public_columns(upsert_customers(customers, rows))
 
 
+def changes_by_file(customers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per extract file, in order of name: new, replaced and unchanged ids, and customers after it.
+
+    Per id and file only the winning row counts. Along an id's files the running winner is its row
+    in the table after each file, and compared with the one before it tells what the file changed.
+    So one window over the delivered ids stands for applying the files one after another, and the
+    customer table is only searched for those ids.
+    """
+    rows = cleanse_extract_rows(accepted_rows(parse_extract_lines(lines)))
+    order = ["cst_create_date", _SRC_FILE, _SRC_LINE]
+    per_file = keep_one(rows.withColumn("file", F.col(_SRC_FILE)), ["cst_id", "file"], order, keep="last")
+    known = tracked(public_columns(customers)).join(per_file.select("cst_id").distinct(), "cst_id", "left_semi").withColumn("file", F.lit(None).cast("string"))
+    values = [c for c in CUSTOMER_FIELDS if c not in ("cst_id", "cst_create_date")]
+    states = known.unionByName(per_file).select("cst_id", "file", F.struct(_FROM_EXTRACT, *order, *values).alias("row"))
+    upto = Window.partitionBy("cst_id").orderBy(F.col("file").asc_nulls_first())
+    content = lambda c: F.struct(*[F.col(c)[v] for v in ["cst_create_date", *values]])
+    states = states.withColumns({
+        "after": F.max("row").over(upto.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "before": F.max("row").over(upto.rowsBetween(Window.unboundedPreceding, -1)),
+    }).where(F.col("file").isNotNull())
+    new, same = F.col("before").isNull(), content("before").eqNullSafe(content("after"))
+    counted = states.groupBy("file").agg(
+        F.count_if(new).alias("new_ids"), F.count_if(~new & ~same).alias("replaced_ids"), F.count_if(~new & same).alias("unchanged_ids")
+    )
+    # one row per file from here on
+    files = lines.select("file").distinct().join(counted, "file", "left").fillna(0, ["new_ids", "replaced_ids", "unchanged_ids"])
+    after = F.lit(customers.count()) + F.sum("new_ids").over(Window.orderBy("file"))
+    return files.select("file", "new_ids", "replaced_ids", "unchanged_ids", after.alias("customers_after"))
+
+
 # ---------------------------------------------------------------------------
 # SQL statements of the results (DuckDB)
 # ---------------------------------------------------------------------------

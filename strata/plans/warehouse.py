@@ -13,8 +13,10 @@ step, and since every step is deterministic the result equals one uninterrupted
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,10 @@ from pyspark.sql.types import StructType
 
 from strata.operators.joins import lookup
 from strata.plans import checks as C
+from strata.plans.catalog import column_profiles
 from strata.plans.customers import QUARANTINE_TABLE, cleanse_extract_rows, public_columns, upsert_customers
 from strata.plans import gold as G
+from strata.plans import reports as A
 from strata.plans import silver as S
 from strata.sources.extract import CUSTOMER_FIELDS, accepted_rows, parse_extract_lines, quarantine_rows
 from strata.sources.schemas import BRONZE, FEEDS, SILVER, read_schema, text_limits, type_name
@@ -32,6 +36,8 @@ from strata.sources.storage import TableStore, enforce_text_limits, read_marker,
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 PUBLICATION_VIEW = "gold_publication"
 REPORT_TABLE = "quality_report"
+HISTORY_TABLE = "load_history"
+CATALOG_TABLE = "data_catalog"
 EXTRACT_TABLE = "crm_cust_info_extract"
 REFRESH_STEPS = ("bronze", "silver", "gold", "report")
 
@@ -72,7 +78,7 @@ class Warehouse:
         load_time: dt.datetime | None = None,
     ):
         """``load_time`` stamps loaded rows and ``as_of`` bounds birth dates; both default to now, read once."""
-        now = dt.datetime.now().replace(microsecond=0)
+        now = dt.datetime.now(dt.UTC).replace(tzinfo=None)
         self.spark = spark
         self.root = root.rstrip("/")
         self.load_time = load_time or now
@@ -81,14 +87,18 @@ class Warehouse:
         self.silver = TableStore(spark, f"{self.root}/silver")
         self.gold = TableStore(spark, f"{self.root}/gold")
         self.reports = TableStore(spark, f"{self.root}/reports")
+        self.loads: list[tuple[str, str, int, float]] = []  # layer, table, rows and seconds of each load
 
     # -- helpers ------------------------------------------------------------
 
     def _write_counted(self, store: TableStore, df: DataFrame, name: str) -> int:
         """Write ``df`` as a new version of ``name`` and count its rows in the same pass."""
+        start = time.monotonic()
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
         store.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), name)
-        return int(obs.get["rows"])
+        rows = int(obs.get["rows"])
+        self.loads.append((store.root.rsplit("/", 1)[1], name, rows, time.monotonic() - start))
+        return rows
 
     def _counts(self, counts: list[tuple[str, int]]) -> DataFrame:
         return self.spark.createDataFrame(counts, _COUNTS_SCHEMA)
@@ -164,6 +174,20 @@ class Warehouse:
             counts.append((name, self._write_counted(self.silver, typed, name)))
         return self._counts(counts)
 
+    def load_with_history(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
+        """Load bronze and silver, and add rows and duration of each table to a log that only grows.
+
+        Returns the log rows of this run. ``run_time`` is the warehouse's load time.
+        """
+        self.loads.clear()
+        self.load_bronze(feeds)
+        self.load_silver()
+        run_time = self.load_time.replace(tzinfo=dt.UTC)
+        rows = [(layer, name, n, run_time, seconds) for layer, name, n, seconds in self.loads]
+        run = self.spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT, run_time TIMESTAMP, seconds DOUBLE")
+        self.reports.append(run.coalesce(1), HISTORY_TABLE)
+        return run
+
     # -- gold -----------------------------------------------------------------
 
     def publish_gold(self) -> DataFrame:
@@ -261,6 +285,40 @@ class Warehouse:
         self.reports.write(report.coalesce(1).sortWithinPartitions("_order").drop("_order"), REPORT_TABLE)
         return self.reports.read(REPORT_TABLE)
 
+    def refresh_reports(self) -> DataFrame:
+        """Store the customer, product and sales-trend reports, all from one publication.
+
+        Each report replaces its stored version once it is complete. Returns, per report, its rows,
+        its total sales, and the sales that it leaves out for want of a key or date.
+        """
+        published = {name: self.spark.read.parquet(path) for name, path in self.gold.published().items()}
+        fact, customers, products = (published[n] for n in ("fact_sales", "dim_customers", "dim_products"))
+        reports = {
+            "customer_behavior": (A.customer_behavior(fact, customers), "customer_key"),
+            "product_performance": (A.product_performance(fact, products), "product_key"),
+            "sales_trends": (A.sales_trends(fact), "order_date"),
+        }
+        amount = F.col("sales_amount").cast("bigint")
+        left_out = fact.agg(*[F.coalesce(F.sum(F.when(F.col(c).isNull(), amount)), F.lit(0)).alias(n) for n, (_, c) in reports.items()]).first()
+        rows = []
+        for name, (report, _) in reports.items():
+            stored = self.spark.read.parquet(self.reports.write(report, name))
+            total = stored.agg(F.count(F.lit(1)), F.coalesce(F.sum("total_sales"), F.lit(0))).first()
+            rows.append((name, total[0], total[1], left_out[name]))
+        return self.spark.createDataFrame(rows, "report STRING, row_count BIGINT, total_sales BIGINT, left_out_sales BIGINT")
+
+    def data_catalog(self) -> DataFrame:
+        """Profile every column of the silver tables and the published star schema; store the catalog.
+
+        SQL users find it under the name ``data_catalog``.
+        """
+        tables = [("silver", n, self.silver_table(n)) for n in SILVER] + [("gold", n, self.gold_table(n)) for n in GOLD_TABLES]
+        profiles = [column_profiles(table, layer, name) for layer, name, table in tables]
+        path = self.reports.write(reduce(DataFrame.unionByName, profiles).coalesce(1), CATALOG_TABLE)
+        files = path.replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {CATALOG_TABLE} AS SELECT * FROM parquet.`{files}`")
+        return self.spark.read.parquet(path)
+
     # -- the whole refresh ----------------------------------------------------
 
     def _step_marker(self, run_id: str, step: str) -> str:
@@ -365,6 +423,16 @@ QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
     for check, table in QUALITY_CHECKS
 )
 
+REFRESH_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS report, count(*) AS row_count, CAST(coalesce(sum(total_sales), 0) AS BIGINT) AS total_sales,
+       (SELECT CAST(coalesce(sum(sales_amount), 0) AS BIGINT) FROM ({G.FACT_SALES_SQL}) WHERE {key} IS NULL) AS left_out_sales
+FROM ({sql})"""
+    for name, key, sql in (
+        ("customer_behavior", "customer_key", A.CUSTOMER_BEHAVIOR_SQL), ("product_performance", "product_key", A.PRODUCT_PERFORMANCE_SQL),
+        ("sales_trends", "order_date", A.SALES_TRENDS_SQL),
+    )
+)
+
 FULL_REFRESH_SQL = "SELECT * FROM crm_sales_details"
 
 TYPED_BRONZE_TABLES_SQL = "\nUNION ALL\n".join(

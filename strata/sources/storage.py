@@ -66,6 +66,13 @@ def new_workspace(spark: SparkSession, label: str = "run") -> str:
     return f"{shared_root(spark)}/strata/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_copy(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh folder of the shared root and read back, so that it is computed once."""
+    path = new_workspace(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable: set the context's folder from the session."""
     shared_root(spark)

@@ -8,7 +8,7 @@ import pytest
 
 from oracle import assert_same, data_dir
 from strata import jobs
-from strata.plans import checks, customers, gold, reports, silver, warehouse
+from strata.plans import baskets, checks, customers, gold, reports, silver, warehouse
 
 SQL = {
     "silver_customers": silver.SILVER_CUSTOMERS_SQL,
@@ -59,6 +59,8 @@ SQL = {
     "refresh_warehouse": warehouse.QUALITY_REPORT_SQL,
     "full_refresh": warehouse.FULL_REFRESH_SQL,
     "load_timestamp": silver.LOAD_TIMESTAMP_SQL,
+    "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "refresh_reports": warehouse.REFRESH_REPORTS_SQL,
 }
 for _module in (checks, reports):
     for _name in dir(_module):
@@ -67,7 +69,7 @@ for _module in (checks, reports):
 
 ORDERED = {"check_sales_consistency", "check_sales_consistency_intended", "profile_country"}
 # the stored-layer jobs are slower; they run on the smallest sample only
-STORED = {"load_bronze", "typed_bronze_tables", "load_silver", "publish_gold", "quality_report", "refresh_warehouse"}
+STORED = {"load_bronze", "typed_bronze_tables", "load_silver", "publish_gold", "quality_report", "refresh_warehouse", "refresh_reports"}
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
