@@ -34,6 +34,19 @@ _HOLDERS = [
 ]
 
 
+#: Paragraphs before the terms: a short title that names a licence, or a notice of any length.
+_PARAGRAPH_END = r"\n[^\S\n]*\n"
+_HEADING = (
+    rf"(?is)\A(?:\s*(?:(?=(?:(?!{_PARAGRAPH_END}).){{0,200}}\blicen[sc]e)(?:[^\s]+(?!{_PARAGRAPH_END})\s+){{0,11}}[^\s]+"
+    rf"|(?:copyright\b|©|\(c\))(?:(?!{_PARAGRAPH_END}).){{0,2000}}){_PARAGRAPH_END})+"
+)
+
+
+def without_heading(text: Column) -> Column:
+    """The text from its first paragraph that is neither a licence's title nor a copyright notice."""
+    return F.regexp_replace(text, _HEADING, "")
+
+
 def normalised(text: Column) -> Column:
     """The text in lower case without copyright lines; words parted by one blank, lines kept."""
     out = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
@@ -58,7 +71,7 @@ def whole_digest(normal: Column) -> Column:
 def known_digests(spark: SparkSession, licences: Iterable[tuple[str, str]] = KNOWN_LICENCES) -> DataFrame:
     """One row per different digest of the given (identifier, text) pairs."""
     known = spark.createDataFrame(list(licences), "licence string, text string")
-    return known.select("licence", whole_digest(normalised(F.col("text"))).alias("digest")).dropna().groupBy("digest").agg(F.min("licence").alias("licence"))
+    return known.select("licence", whole_digest(normalised(without_heading(F.col("text")))).alias("digest")).dropna().groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
 def with_licences(df: DataFrame, licences: Iterable[tuple[str, str]] = KNOWN_LICENCES) -> DataFrame:
@@ -72,7 +85,9 @@ def with_licences(df: DataFrame, licences: Iterable[tuple[str, str]] = KNOWN_LIC
     found = F.transform(F.filter(lines, lambda x: x != ""), lambda x: F.element_at(F.col("_names"), F.sha2(x, 256)))
     out = df.withColumn("_normal", normalised(F.col("text"))).withColumn("_names", names)
     out = out.withColumn("_notices", F.array_sort(F.array_distinct(F.filter(found, lambda x: x.isNotNull()))))
-    out = out.withColumn("_digest", whole_digest(F.col("_normal")))
+    out = out.withColumn("_body", without_heading(F.col("text")))
+    body = F.when(F.col("_body") == F.col("text"), F.col("_normal")).otherwise(normalised(F.col("_body")))
+    out = out.withColumn("_digest", whole_digest(body))
     matches = F.broadcast(known.select(F.col("digest").alias("_digest"), F.col("licence").alias("_licence")))
     return out.join(matches, "_digest", "left").select(*[F.col(c) for c in df.columns if c not in ("licence", "notices")], F.col("_licence").alias("licence"), F.col("_notices").alias("notices"))
 

@@ -45,6 +45,15 @@ def test_licences_in_other_wraps(documents):
     assert {"MIT", "ISC", "Zlib", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0"} <= set(names.values())
 
 
+def test_common_headings_and_notices(documents):
+    texts = dict(reversed(KNOWN_LICENCES))
+    heads = ["The MIT License (MIT)\n\n", "MIT License\n\nCopyright (c) 2020 Ann Example\n\n", "Copyright Ann Example and contributors\n\n",
+             "The MIT License\n\nCopyright (c) 2020 Ann Example\nand Bo Example, https://example.org\n\n", "# MIT License\n\n(c) Ann Example\n\n"]
+    rows = [(i, head + texts["MIT"]) for i, head in enumerate(heads)] + [(10, heads[1] + "Something else."), (11, "A title\n\n" + texts["MIT"]), (12, "ISC License\n\nCopyright Ann Example\n\n" + texts["ISC"])]
+    got = {r.doc_id: r.licence for r in with_licences(documents(rows)).collect()}
+    assert got == dict.fromkeys(range(len(heads)), "MIT") | {10: None, 11: None, 12: "ISC"}
+
+
 def test_bsd_with_another_holder(documents):
     text = dict(reversed(KNOWN_LICENCES))["BSD-3-Clause"]
     other = text.replace("the University", "Example Ltd").replace("THE REGENTS AND CONTRIBUTORS", "THE COPYRIGHT HOLDERS AND CONTRIBUTORS")
