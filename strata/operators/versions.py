@@ -49,7 +49,8 @@ def match_version(
     """
     salt = F.when(events[event_key].isNull(), F.xxhash64(*events.columns)).otherwise(F.lit(0).cast("bigint"))
     events = events.withColumn("_event_salt", salt)
-    versions = versions.withColumn("_version_salt", F.lit(0).cast("bigint"))
+    # zero for every version; as an expression of the key, since a constant would be folded into a filter
+    versions = versions.withColumn("_version_salt", F.pmod(F.xxhash64(version_key), F.lit(1)))
     cond = (
         (events[event_key] == versions[version_key])
         & (events["_event_salt"] == versions["_version_salt"])

@@ -110,3 +110,11 @@ def test_version_end_dates_and_as_of_match(spark, max_window_rows):
     assert sorted((r.k, str(r.d), r.id) for r in matched) == sorted(
         [("P", "2012-01-01", 1), ("P", "2020-01-01", 3), ("P", "None", None), ("Z", "2012-01-01", None)], key=str
     )
+
+
+def test_events_without_a_key_are_spread_over_partitions(spark):
+    events = spark.createDataFrame([(None, "2024-01-01")] * 50, "k string, d string")
+    versions = spark.createDataFrame([("a", "2020-01-01", None)], "key string, start string, end string")
+    matched = match_version(events.withColumn("n", F.monotonically_increasing_id()), versions.hint("merge"), "k", "d", "key", "start", "end")
+    keys = next(x for x in matched._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Join" in x)
+    assert "_event_salt" in keys and "_version_salt" in keys and matched.count() == 50
