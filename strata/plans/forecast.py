@@ -64,3 +64,27 @@ def sales_forecast(fact: DataFrame, dim_products: DataFrame, first: dt.date = FI
     actual = months.where(F.year("month") == last.year).select("category", "month", F.col("sales").alias("actual_sales"))
     both = forecast.unionByName(actual, allowMissingColumns=True).groupBy("category", "month")
     return both.agg(F.max("actual_sales").alias("actual_sales"), F.max("forecast_sales").alias("forecast_sales"))
+
+
+def customer_value_forecast(customers: DataFrame, sales: DataFrame, last_year: int = LAST_DAY.year, years: int = 5) -> DataFrame:
+    """What each customer will buy for in ``last_year``, as a test on known sales, and in the year after it.
+
+    A forecast is the mean of the customer's ``years`` years before it, in which recent ones weigh
+    more and years without sales count as 0. Customers keep their habits for longer than one year
+    shows, so this errs less than repeating the last year. Sales without a date or customer are left out.
+    """
+    year = F.year("sls_order_dt")
+    known = sales.where(F.col("sls_cust_id").isNotNull() & year.between(last_year - years, last_year))
+    sums = [F.sum(F.when(year == y, F.col("sls_sales").cast("bigint"))).alias(f"y{y}") for y in range(last_year - years, last_year + 1)]
+    by_customer = known.groupBy(F.col("sls_cust_id").alias("_customer")).agg(*sums)
+    # both sides hold a row per customer: measuring one for a broadcast would compute it twice
+    rows = lookup(customers.select(F.col("cst_id").alias("customer_id")), by_customer, "customer_id", "_customer", broadcast_limit=None)
+    bought = {y: F.coalesce(F.col(f"y{y}"), F.lit(0)) for y in range(last_year - years, last_year + 1)}
+
+    def forecast(target: int) -> F.Column:
+        weights = {y: YEAR_WEIGHT ** (target - y) for y in range(target - years, target)}
+        return F.greatest(F.lit(0.0), sum(bought[y] * w for y, w in weights.items()) / sum(weights.values()))
+
+    test = F.struct(F.lit(last_year).alias("year"), bought[last_year].alias("actual_sales"), forecast(last_year).alias("forecast_sales"))
+    coming = F.struct(F.lit(last_year + 1).alias("year"), F.lit(None).cast("bigint").alias("actual_sales"), forecast(last_year + 1).alias("forecast_sales"))
+    return rows.select("customer_id", F.explode(F.array(test, coming)).alias("f")).select("customer_id", "f.*")
