@@ -13,6 +13,7 @@ step, and since every step is deterministic the result equals one uninterrupted
 from __future__ import annotations
 
 import datetime as dt
+import math
 import time
 import uuid
 from collections.abc import Callable, Mapping
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.functions.cleansing import month_start, strip_prefix, strip_separators, trim_spaces
 from strata.operators.joins import lookup
 from strata.plans import checks as C
 from strata.plans.catalog import column_profiles
@@ -31,14 +33,17 @@ from strata.plans import reports as A
 from strata.plans import silver as S
 from strata.sources.extract import CUSTOMER_FIELDS, accepted_rows, parse_extract_lines, quarantine_rows
 from strata.sources.schemas import BRONZE, FEEDS, SILVER, read_schema, text_limits, type_name
-from strata.sources.storage import TableStore, enforce_text_limits, read_marker, write_marker
+from strata.sources.storage import TableStore, enforce_text_limits, read_marker, stored_copy, write_marker
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 PUBLICATION_VIEW = "gold_publication"
 REPORT_TABLE = "quality_report"
 HISTORY_TABLE = "load_history"
 CATALOG_TABLE = "data_catalog"
+AUDIT_TABLE = "delivery_audits"
 EXTRACT_TABLE = "crm_cust_info_extract"
+#: Size of the files that maintenance merges small ones into.
+FILE_BYTES = 256 * 1024 * 1024
 REFRESH_STEPS = ("bronze", "silver", "gold", "report")
 
 # The checks of the quality report, each with the table it reads.
@@ -174,6 +179,23 @@ class Warehouse:
             counts.append((name, self._write_counted(self.silver, typed, name)))
         return self._counts(counts)
 
+    def replace_sales_months(self, delivery: DataFrame) -> DataFrame:
+        """Put corrected raw sales lines in the place of all silver lines of their order months.
+
+        Lines of other months and those without an order date stay as they are; delivered lines
+        without one belong to no month and are left out. The table is replaced once its new content is
+        complete, and the star schema is published anew. Applying a delivery again changes nothing.
+        Returns the silver sales.
+        """
+        name = "crm_sales_details"
+        delivered = stored_copy(enforce_text_limits(S.clean_sales(delivery), SILVER[name], name), "sales-delivery").where("sls_order_dt IS NOT NULL")
+        months = delivered.select(month_start("sls_order_dt").alias("_delivered")).distinct()
+        present = self.silver_table(name)
+        others = lookup(present.withColumn("_month", month_start("sls_order_dt")), months, "_month", "_delivered", "left_anti")
+        self.silver.write(others.select(*present.columns).unionByName(delivered), name, merged=self.silver.part_names(name))
+        self.publish_gold()
+        return self.silver_table(name)
+
     def load_with_history(self, feeds: Mapping[str, DataFrame]) -> DataFrame:
         """Load bronze and silver, and add rows and duration of each table to a log that only grows.
 
@@ -193,9 +215,18 @@ class Warehouse:
     def publish_gold(self) -> DataFrame:
         """Build both dimensions and the fact from silver and publish them together.
 
-        The fact is built from the dimensions as written, so its keys always agree with
-        the published dimensions. The three versions become current in one commit, and
-        are then registered as views for SQL users.
+        The three versions become current in one commit, and are then registered as views for SQL users.
+        """
+        paths = self.build_gold()
+        self.register_views()
+        for name in GOLD_TABLES:
+            self.gold.remove_replaced(name)
+        return self._counts([(n, self.spark.read.parquet(paths[n]).count()) for n in GOLD_TABLES])
+
+    def build_gold(self) -> dict[str, str]:
+        """Build the star schema and make it this warehouse's publication, without naming it for SQL users.
+
+        The fact is built from the dimensions as written, so its keys always agree with them.
         """
         s = self.silver_table
         dim_c = G.build_dim_customers(s("crm_cust_info"), s("erp_cust_az12"), s("erp_loc_a101"))
@@ -209,10 +240,32 @@ class Warehouse:
         fact = G.build_fact_sales(s("crm_sales_details"), written_p, written_c)
         paths["fact_sales"] = self.gold.write(fact, "fact_sales")
         self.gold.commit_manifest(paths)
-        self.register_views()
-        for name in GOLD_TABLES:
-            self.gold.remove_replaced(name)
-        return self._counts([(n, self.spark.read.parquet(paths[n]).count()) for n in GOLD_TABLES])
+        return paths
+
+    def publish_if_sound(self, feeds: Mapping[str, DataFrame], tolerance: float = 2.0) -> DataFrame:
+        """Build and check a delivery apart from the published tables; publish it unless it is faulty.
+
+        A delivery is refused if a check reports more than ``tolerance`` times the violations that it
+        reported for the current publication. Profiles only describe values and don't count. Each
+        publication keeps its report; one made without a report is replaced in any case. Returns the
+        report with both counts, which is also added to a log, for refused deliveries too.
+        """
+        published = self.gold.published().get(REPORT_TABLE)
+        # one row per check
+        before = {r.check: r.violations for r in self.spark.read.parquet(published).collect()} if published else {}
+        apart = Warehouse(self.spark, f"{self.root}/deliveries/{uuid.uuid4().hex}", self.as_of, self.load_time)
+        apart.load_bronze(feeds)
+        apart.load_silver()
+        paths = apart.build_gold()
+        found = {r.check: r.violations for r in apart.quality_report().collect()}
+        sound = all(n <= tolerance * before[check] for check, n in found.items() if check in before and not check.startswith("profile_"))
+        if sound:
+            self.gold.commit_manifest({**paths, REPORT_TABLE: apart.reports.current_path(REPORT_TABLE)})
+            self.register_views()
+        rows = [(check, n, before.get(check), sound) for check, n in found.items()]
+        report = self.spark.createDataFrame(rows, "check STRING, violations BIGINT, published_violations BIGINT, published BOOLEAN")
+        self.reports.append(report.withColumn("delivery", F.lit(apart.root)).coalesce(1), AUDIT_TABLE)
+        return report
 
     def register_views(self) -> None:
         """Name the published gold tables in the current database (``dim_customers`` …).
@@ -221,7 +274,7 @@ class Warehouse:
         read the view ``gold_publication``, which one statement replaces, so SQL users always see
         tables of one publication.
         """
-        tables = {name: (path, self.spark.read.parquet(path).schema) for name, path in self.gold.published().items()}
+        tables = {name: (path, self.spark.read.parquet(path).schema) for name, path in self.gold.published().items() if name in GOLD_TABLES}
         if not tables:
             return
         branches = []
@@ -319,6 +372,78 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {CATALOG_TABLE} AS SELECT * FROM parquet.`{files}`")
         return self.spark.read.parquet(path)
 
+    # -- upkeep ---------------------------------------------------------------
+
+    def erase_customers(self, requested: DataFrame) -> DataFrame:
+        """Erase the customers whose ids the first column of ``requested`` holds from all layers.
+
+        Their entries go from the bronze customers, demographics and locations, as do entries under the same
+        customer number. Their sales lines stay without the customer id. Silver and gold are built anew from the rest,
+        and the versions that this object wrote before are removed; versions of other runs, and
+        rejected lines in quarantine, stay. Returns the rows of each table before and after.
+        """
+        ids = requested.select(F.col(requested.columns[0]).alias("_id")).where("_id IS NOT NULL").distinct()
+        read, sales = self.bronze.read, "crm_sales_details"
+        asked = lookup(read("crm_cust_info"), ids, "cst_id", "_id", "left_semi")
+        numbers = asked.select(trim_spaces("cst_key").alias("_erased")).where("_erased != ''").distinct()
+
+        def without(rows: DataFrame, number: F.Column) -> DataFrame:
+            return lookup(rows.withColumn("_number", trim_spaces(number)), numbers, "_number", "_erased", "left_anti").drop("_number")
+
+        def sizes() -> dict[tuple[str, str], int]:
+            tables = [("bronze", n, read(n)) for n in FEEDS] + [("silver", n, self.silver_table(n)) for n in FEEDS]
+            return {(layer, n): df.count() for layer, n, df in tables + [("gold", n, self.gold_table(n)) for n in GOLD_TABLES]}
+
+        before = sizes()
+        cleared = {
+            (layer, sales): lookup(table, ids, "sls_cust_id", "_id", "left_semi").count()
+            for layer, table in (("bronze", read(sales)), ("silver", self.silver_table(sales)))
+        }
+        lines = lookup(read(sales), ids, "sls_cust_id", "_id")
+        lines = lines.withColumn("sls_cust_id", F.when(F.col("_id").isNull(), F.col("sls_cust_id"))).drop("_id")
+        # the customers come last: until then, a repeated call still finds their numbers
+        remaining = {
+            "erp_cust_az12": without(read("erp_cust_az12"), strip_prefix(trim_spaces("cid"))),
+            "erp_loc_a101": without(read("erp_loc_a101"), strip_separators("cid")),
+            sales: lines,
+            "crm_cust_info": without(lookup(read("crm_cust_info"), ids, "cst_id", "_id", "left_anti"), F.col("cst_key")),
+        }
+        for name, rows in remaining.items():
+            self.bronze.write(rows, name)
+        self.load_silver()
+        self.publish_gold()
+        self.remove_unused()
+        after = sizes()
+        rows = [(*table, n, after[table], cleared.get(table, 0)) for table, n in before.items()]
+        return self.spark.createDataFrame(rows, "layer STRING, table_name STRING, rows_before BIGINT, rows_after BIGINT, ids_cleared BIGINT")
+
+    def remove_unused(self) -> dict[tuple[str, str], int]:
+        """Remove replaced content that this object wrote, in all layers; bytes freed per bronze and silver table."""
+        used = self.gold.published().values()
+        for name in (*GOLD_TABLES, "_manifest"):
+            self.gold.remove_unused(name, used)
+        return {(layer, name): store.remove_unused(name) for layer, store in (("bronze", self.bronze), ("silver", self.silver)) for name in FEEDS}
+
+    def maintain(self, file_bytes: int = FILE_BYTES) -> DataFrame:
+        """Merge small files of the bronze and silver tables, then remove replaced content of this object.
+
+        A table is merged if it has more than twice the files that it needs. Streams can resume
+        afterwards, since the names of merged batches are kept, but none may write meanwhile. Customers with
+        deliveries added to them are not merged: later deliveries are compared with those.
+        """
+        rows = []
+        for layer, store in (("bronze", self.bronze), ("silver", self.silver)):
+            for name in FEEDS:
+                files, size = store.data_files(name)
+                needed = max(1, math.ceil(size / file_bytes))
+                if files > 2 * needed and not (name == "crm_cust_info" and store.part_paths(name)):
+                    store.write(store.read(name).coalesce(needed), name, merged=store.part_names(name))
+                rows.append((layer, name, files))
+        freed = self.remove_unused()
+        stores = {"bronze": (self.bronze, self.bronze.read), "silver": (self.silver, self.silver_table)}
+        done = [(layer, n, stores[layer][1](n).count(), files, stores[layer][0].data_files(n)[0], freed[layer, n]) for layer, n, files in rows]
+        return self.spark.createDataFrame(done, "layer STRING, table_name STRING, row_count BIGINT, files_before BIGINT, files_after BIGINT, bytes_freed BIGINT")
+
     # -- the whole refresh ----------------------------------------------------
 
     def _step_marker(self, run_id: str, step: str) -> str:

@@ -24,7 +24,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from strata.sources.schemas import read_schema, text_limits
 COMMIT_MARKER = "_SUCCESS"
 _VERSION_PREFIX = "v="
 _PARTS_PREFIX = "parts-"
+_MERGED_PREFIX = "merged-"
 _MANIFEST = "_manifest"
 
 
@@ -102,6 +103,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    fs, hpath = _fs(spark, path)
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 # ---------------------------------------------------------------------------
 # write guards
 # ---------------------------------------------------------------------------
@@ -146,6 +152,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._made: list[str] = []  # version folders that this object wrote
+        self._added: list[str] = []  # folders with rows that this object added to a version
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -165,9 +172,14 @@ class TableStore:
                 return f"{base}/{version}"
         return None
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new version of ``name``; it becomes current once committed."""
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None, merged: Sequence[str] = ()) -> str:
+        """Write ``df`` as a new version of ``name``; it becomes current once committed.
+
+        ``merged`` names the added parts whose rows ``df`` holds, so that they are not added again.
+        """
         path = f"{self.table_dir(name)}/{_version_name()}"
+        if merged:
+            write_marker(self.spark, self._beside(path, _MERGED_PREFIX), "\n".join(merged))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -192,14 +204,46 @@ class TableStore:
             fs.delete(hpath, True)
             self._made.remove(path)
 
+    def remove_unused(self, name: str, used: Iterable[str] = ()) -> int:
+        """Remove what this object wrote for ``name`` but for the current content and the ``used`` versions.
+
+        Returns the bytes freed. Content that other runs wrote stays.
+        """
+        keep = {self.current_path(name), *self.part_paths(name), *used}
+        freed = 0
+        for made in (self._made, self._added):
+            for path in [p for p in made if p.startswith(f"{self.table_dir(name)}/") and p not in keep]:
+                freed += folder_bytes(self.spark, path)
+                fs, hpath = _fs(self.spark, path)
+                fs.delete(hpath, True)
+                made.remove(path)
+        return freed
+
+    def data_files(self, name: str) -> tuple[int, int]:
+        """Number and total bytes of the data files with the current content of ``name``."""
+        folders = [self.current_path(name), *self.part_paths(name)]
+        files = sum(f.endswith(".parquet") for folder in folders for f in list_names(self.spark, folder))
+        return files, sum(folder_bytes(self.spark, folder) for folder in folders)
+
     # -- rows added to a table ---------------------------------------------
 
+    def _beside(self, version: str, prefix: str) -> str:
+        """The path next to a version that holds something about it."""
+        folder, name = version.rsplit("/", 1)
+        return f"{folder}/{prefix}{name.removeprefix(_VERSION_PREFIX)}"
+
+    def part_names(self, name: str) -> list[str]:
+        """Names of all parts added to the current version of ``name`` or merged into it."""
+        current = self.current_path(name)
+        merged = read_marker(self.spark, self._beside(current, _MERGED_PREFIX)) if current else None
+        return (merged.split("\n") if merged else []) + [p.rsplit("/", 1)[1].rsplit("~", 1)[0] for p in self.part_paths(name)]
+
     def part_paths(self, name: str) -> list[str]:
         """Folders with rows added to the current version of ``name``, each complete."""
         current = self.current_path(name)
         if current is None:
             return []
-        folder = f"{self.table_dir(name)}/{_PARTS_PREFIX}{current.rsplit(_VERSION_PREFIX, 1)[1]}"
+        folder = self._beside(current, _PARTS_PREFIX)
         return [f"{folder}/{p}" for p in list_names(self.spark, folder) if exists(self.spark, f"{folder}/{p}/{COMMIT_MARKER}")]
 
     def append(self, df: DataFrame, name: str, part: str | None = None) -> bool:
@@ -209,10 +253,11 @@ class TableStore:
         """
         part = part or uuid.uuid4().hex
         current = self.current_path(name) or self.write(df.limit(0), name)
-        if any(p.rsplit("/", 1)[1].startswith(f"{part}~") for p in self.part_paths(name)):
+        if part in self.part_names(name):
             return False
-        folder = f"{self.table_dir(name)}/{_PARTS_PREFIX}{current.rsplit(_VERSION_PREFIX, 1)[1]}"
-        df.write.mode("errorifexists").parquet(f"{folder}/{part}~{uuid.uuid4().hex[:8]}")
+        path = f"{self._beside(current, _PARTS_PREFIX)}/{part}~{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        self._added.append(path)
         return True
 
     # -- tables published together ----------------------------------------
