@@ -16,8 +16,8 @@ from strata.plans import reports as A
 from strata.plans import gold as G
 from strata.plans import silver as S
 from strata.plans import warehouse as W
+from strata.plans import drivers, forecast, offers
 from strata.plans.customers import changes_by_file
-from strata.plans.forecast import sales_forecast as sales_forecasts
 from strata.sources.feeds import read_parquet_feed, read_table
 from strata.sources.schemas import FEEDS, SILVER
 from strata.sources.storage import enforce_text_limits, new_workspace, shared_root
@@ -545,7 +545,25 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales forecasts per category for 2024, next to the actual sales, and for 2025."""
     w = Layers(spark, source_dir)
-    return sales_forecasts(w.fact_sales, w.dim_products)
+    return forecast.sales_forecast(w.fact_sales, w.dim_products)
+
+
+def customer_value_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast sales of every customer for 2024, next to the actual sales, and for 2025."""
+    w = Layers(spark, source_dir)
+    return forecast.customer_value_forecast(w.customers, w.sales)
+
+
+def sales_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly sales changes per category, split by customers won, lost and kept."""
+    w = Layers(spark, source_dir)
+    return drivers.sales_change_drivers(w.fact_sales, w.dim_customers, w.dim_products)
+
+
+def product_offers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five products for each customer to buy next, as of two dates."""
+    w = Layers(spark, source_dir)
+    return offers.product_offers(w.customers, w.sales, S.current_products(w.products))
 
 
 # ---------------------------------------------------------------------------

@@ -8,7 +8,7 @@ import pytest
 
 from oracle import assert_same, data_dir
 from strata import jobs
-from strata.plans import baskets, checks, customers, gold, reports, silver, warehouse
+from strata.plans import baskets, checks, customers, drivers, gold, reports, silver, warehouse
 
 SQL = {
     "silver_customers": silver.SILVER_CUSTOMERS_SQL,
@@ -61,6 +61,7 @@ SQL = {
     "load_timestamp": silver.LOAD_TIMESTAMP_SQL,
     "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "refresh_reports": warehouse.REFRESH_REPORTS_SQL,
+    "sales_change_drivers": drivers.SALES_CHANGE_DRIVERS_SQL,
 }
 for _module in (checks, reports):
     for _name in dir(_module):
