@@ -5,6 +5,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from strata.functions import cleansing as R
+from strata.plans.checks import check_sales_date_order_intended
+from strata.plans.silver import clean_sales
+from strata.sources.schemas import BRONZE, read_schema
 
 
 def _one_column(spark, values, ddl="v STRING"):
@@ -59,6 +62,22 @@ def test_int_dates(spark):
     assert got == [dt.date(2010, 12, 29), dt.date(2060, 1, 1)] + [None] * 7
 
 
+def test_int_dates_of_all_days(spark):
+    days = [(y, m, d) for y in (1900, 2000, 2023, 2024) for m in range(14) for d in range(33)]
+    values = [y * 10000 + m * 100 + d for y, m, d in days]
+    real = {int(f"{x:%Y%m%d}"): x for x in (dt.date(y, 1, 1) + dt.timedelta(i) for y in (1900, 2000, 2023, 2024) for i in range(365 + (y in (2000, 2024))))}
+    assert _apply(spark, values, R.parse_int_date, "v INT") == [real.get(v) for v in values]
+
+
+def test_date_order_check_makes_each_date_once(spark):
+    # a filter on cleaned lines repeats the date rule wherever it names a date; rules that grow long are never compiled
+    raw = spark.createDataFrame([("SO1", "p", 1, 20240105, 20240104, None, 1, 1, 1)], read_schema(BRONZE["crm_sales_details"]))
+    late = check_sales_date_order_intended(clean_sales(spark.createDataFrame(raw.rdd, raw.schema)))
+    assert late.count() == 1
+    plan = late._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("make_date") == 6  # three dates in the filter and three in the rows
+
+
 def test_strip_prefix_and_separators(spark):
     assert _apply(spark, ["NASCU001", "CUNAS1", "NAS", "nasCU1", None], R.strip_prefix) == [
         "CU001", "CUNAS1", "", "nasCU1", None,
