@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.cleansing import month_start
 from strata.operators.joins import lookup
+from strata.sources.storage import stored_copy
 
 FIRST_DAY, LAST_DAY = dt.date(2019, 1, 1), dt.date(2024, 12, 31)
 #: The weight of a year relative to the one after it.
@@ -31,6 +32,7 @@ def category_months(fact: DataFrame, dim_products: DataFrame, first: dt.date = F
     by_product = lines.groupBy("product_key", month_start("order_date").alias("month")).agg(F.sum(F.col("sales_amount").cast("bigint")).alias("sales"))
     products = dim_products.select(F.col("product_key").alias("_pk"), "category")
     sold = lookup(by_product, products, "product_key", "_pk").groupBy("category", "month").agg(F.sum("sales").alias("sales"))
+    sold = stored_copy(sold, "category-months")  # read several times below and by forecasts
     months = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month"))).alias("month")
     blank = sold.select("category").distinct().select("category", months, F.lit(0).cast("bigint").alias("sales"))
     return sold.unionByName(blank).groupBy("category", "month").agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("sales"))
