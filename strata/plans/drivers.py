@@ -20,8 +20,10 @@ def sales_change_drivers(fact: DataFrame, dim_customers: DataFrame, dim_products
     missing from customers who bought nothing this year, and the rest comes from customers of both
     years. Lines without a known customer form one customer, those without a category one category.
     """
-    yearly = fact.where("order_date IS NOT NULL").groupBy("product_key", "customer_key", F.year("order_date").alias("year"))
-    sums = yearly.agg(F.coalesce(F.sum(F.col("sales_amount").cast("bigint")), F.lit(0)).alias("sales"))
+    lines = fact.where("order_date IS NOT NULL").select("product_key", "customer_key", F.year("order_date").alias("year"), "sales_amount")
+    # few lines share all three keys: dealt out first, they are summed in small partitions and not a whole file at a time
+    keys = ["product_key", "customer_key", "year"]
+    sums = lines.repartition(*keys).groupBy(*keys).agg(F.coalesce(F.sum(F.col("sales_amount").cast("bigint")), F.lit(0)).alias("sales"))
     sums = lookup(sums, dim_products.select(F.col("product_key").alias("_pk"), "category"), "product_key", "_pk")
     sums = lookup(sums, dim_customers.select(F.col("customer_key").alias("_ck"), "customer_id"), "customer_key", "_ck")
     in_year = F.struct("year", F.col("sales").alias("now"), F.lit(None).cast("bigint").alias("before"))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from strata.plans.drivers import sales_change_drivers
 from strata.plans.forecast import sales_forecast
 
 FACT = "product_key long, customer_key long, order_date date, sales_amount int"
@@ -11,6 +12,15 @@ def _plan(df, which: str) -> str:
     return getattr(df._jdf.queryExecution(), which)().toString()
 
 
+def test_yearly_sums_are_made_after_dealing_lines_out(spark):
+    fact = spark.createDataFrame([(1, 1, dt.date(2023, 1, 1), 5), (1, 1, dt.date(2024, 1, 1), 7)], FACT)
+    customers = spark.createDataFrame([(1, 10)], "customer_key long, customer_id long")
+    drivers = sales_change_drivers(fact, customers, spark.createDataFrame([(1, "A")], "product_key long, category string"))
+    plan = _plan(drivers, "executedPlan").split("== Initial Plan ==")[-1]
+    assert plan.rindex("HashAggregate") < plan.index("hashpartitioning(product_key")
+    assert {r.year: (r.previous_sales, r.sales, r.bought_more) for r in drivers.collect()} == {2023: (0, 5, 0), 2024: (5, 7, 2)}
+
+
 def test_forecasts_read_the_sales_once(spark):
     fact = spark.createDataFrame([(1, 1, dt.date(y, 3, 1), 100) for y in range(2019, 2025)], FACT)
     forecast = sales_forecast(fact, spark.createDataFrame([(1, "A")], "product_key long, category string"))
