@@ -34,6 +34,18 @@ def test_pairs_of_a_huge_order_and_a_common_product(spark):
     assert all(r[5] == pytest.approx(r[2] * len(orders) / r[3] / r[4]) for r in got)
 
 
+def test_only_wanted_pairs_leave_the_count(spark):
+    # made-up orders: "x" and "y" go together, all other products meet by chance
+    orders = {f"o{i}": {f"p{i % 9}", f"p{i % 5}", *(["x", "y"] if i % 4 == 0 else ["z"])} for i in range(200)}
+    lines = [(o, p) for o, products in orders.items() for p in products]
+    tied = lambda together, chance: (together >= 5) & (together > 3 * chance)
+    got = _rows(products_bought_together(spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string"), wanted=tied))
+    assert [r[:5] for r in got if r[0] == "x"] == [("x", "y", 50, 50, 50)]
+    single = Counter(p for products in orders.values() for p in products)
+    pairs = Counter(pair for products in orders.values() for pair in itertools.combinations(sorted(products), 2))
+    assert {r[:2] for r in got} == {(a, b) for (a, b), n in pairs.items() if n >= 5 and n > 3 * single[a] * single[b] / len(orders)}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_forecasts_beat_last_years_values(spark, scale):
     layers = jobs.Layers(spark, data_dir(scale))
