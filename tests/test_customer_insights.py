@@ -4,9 +4,10 @@ import datetime as dt
 
 import pytest
 
+from strata.plans.baskets import products_bought_together
 from strata.plans.doubles import duplicate_customers
 from strata.plans.forecast import customer_value_forecast
-from strata.plans.offers import product_offers
+from strata.plans.offers import product_offers, related_products
 
 SALES = "sls_cust_id long, sls_prd_key string, sls_order_dt date, sls_sales int"
 
@@ -33,6 +34,13 @@ def test_offers_follow_tastes(spark):
     assert offered[9][0] == "ink3" and offered[10][0] == "ink1"
 
 
+def test_broad_buyers_tie_no_products(spark):
+    # made-up purchases: ten customers who buy everything tie no products together
+    bought = spark.createDataFrame([(c, f"p{i}") for c in range(10) for i in range(300)], "customer long, product string")
+    pairs = products_bought_together(bought.selectExpr("customer AS sls_ord_num", "product AS sls_prd_key"), wanted=lambda together, chance: together > 2 * chance)
+    assert pairs.isEmpty() and related_products(bought).isEmpty()
+
+
 def test_doubles_despite_slips(spark):
     born, other = dt.date(1980, 5, 1), dt.date(1980, 5, 2)
     people = [
