@@ -252,3 +252,24 @@ def test_silver_jobs_replace_their_table(spark, sample_dir, odd_dir):
         jobs.silver_locations(spark, folder)
     stored = jobs.jobs_warehouse(spark).silver.read("erp_loc_a101")
     assert stored.count() == jobs.source_feeds(spark, sample_dir)["erp_loc_a101"].count()
+
+
+def test_erasure_reads_the_requests_once(spark):
+    warehouse = Warehouse(spark, new_workspace(spark, "test-erasure"))
+    feeds = _feeds(spark, data_dir("sf0.001"))
+    warehouse.load_bronze(feeds)
+    warehouse.load_silver()
+    warehouse.publish_gold()
+    asked = [r[0] for r in feeds["crm_cust_info"].where("cst_id IS NOT NULL").select("cst_id").distinct().orderBy("cst_id").limit(3).collect()]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            read.add(1)
+            yield row
+
+    requested = spark.createDataFrame(spark.sparkContext.parallelize([(i,) for i in asked], 1).mapPartitions(counted), "id long")
+    warehouse.erase_customers(requested)
+    assert read.value == 3
+    assert warehouse.silver_table("crm_cust_info").where(F.col("cst_id").isin(asked)).isEmpty()
+    assert warehouse.silver_table("crm_sales_details").where(F.col("sls_cust_id").isin(asked)).isEmpty()
