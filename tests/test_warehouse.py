@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from strata import jobs
 from strata.plans.customers import QUARANTINE_TABLE
 from strata.plans.warehouse import Warehouse
 from strata.sources.feeds import read_csv_feed
-from strata.sources.storage import TableStore, new_workspace
+from strata.sources.storage import TableStore, new_workspace, stored_copy
 
 
 def _feeds(spark, folder):
@@ -34,6 +35,17 @@ def test_full_refresh_replaces_and_failed_write_keeps_previous(spark):
     assert _rows(store.read("t")) == _rows(first)
 
 
+def test_stored_and_added_rows_are_compressed_alike(spark):
+    store = TableStore(spark, new_workspace(spark, "test-compression"))
+    rows = spark.range(1000).selectExpr("id", "concat('SO', id) AS v")
+    store.write(rows, "t")
+    store.append(rows, "t")
+    files = [*store.read("t").inputFiles(), *stored_copy(rows, "test-copy").inputFiles()]
+    groups = [pq.read_metadata(f.removeprefix("file://")).row_group(0) for f in files]
+    assert {g.column(i).compression for g in groups for i in range(2)} == {"ZSTD"}
+    assert store.read("t").count() == 2000
+
+
 def test_bronze_load_rejects_text_over_declared_length(spark):
     wh = Warehouse(spark, new_workspace(spark, "test-bronze"))
     feeds = _feeds(spark, data_dir("sf0.001"))
