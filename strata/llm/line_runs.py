@@ -84,16 +84,15 @@ def repeated_line_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
             F.struct((F.col("ahead") + 1).alias("start"), (F.col("place") - F.col("ahead")).alias("size")),
         )).alias("run"),
     ).select("stretch", "run.*").where("size > 0").distinct()
-    at = lines.withColumnRenamed("place", "start").drop("words")
-    found = None
-    for k in levels:
-        sized = runs.where((F.col("size") >= 2**k) & (F.col("size") < 2 ** (k + 1))).withColumn("tail", F.col("start") + F.col("size") - 2**k)
-        pairs = (
-            sized.join(at.where(F.col(f"r{k}").isNotNull()).select("start", "stretch", "key", "pos", f"r{k}"), ["start", "stretch"])
-            .join(_at(lines.where(F.col(f"r{k}").isNotNull()), f"r{k}", "tail"), ["tail", "stretch"])
-            .select("key", "pos", "start", "size", F.col(f"r{k}").alias("head_name"), F.col(f"r{k}_tail").alias("tail_name"))
-        )
-        found = pairs if found is None else found.unionByName(pairs)
+    # the longest named sequences that fit into a run, one from its start and one up to its end, name it
+    runs = runs.withColumn("level", F.length(F.bin("size"))).withColumn("tail", F.col("start") + F.col("size") - F.pow(F.lit(2), F.col("level") - 1).cast("long"))
+    named = lines.withColumn("names", F.array(*[f"r{k}" for k in levels]))
+    found = (
+        runs.join(named.select(F.col("place").alias("start"), "stretch", "key", "pos", F.col("names").alias("heads")), ["start", "stretch"])
+        .join(named.select(F.col("place").alias("tail"), "stretch", F.col("names").alias("tails")), ["tail", "stretch"])
+        .select("key", "pos", "start", "size", F.element_at("heads", F.col("level")).alias("head_name"), F.element_at("tails", F.col("level")).alias("tail_name"))
+        .where("head_name IS NOT NULL AND tail_name IS NOT NULL")
+    )
     found = stored(found, "runs")
     name = ["size", "head_name", "tail_name"]
     first = found.groupBy(*name).agg(F.min("start").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from strata.llm import line_runs
 from strata.llm.line_runs import drop_repeated_runs, without_repeated_runs
 
 
@@ -56,5 +57,19 @@ def test_blanks_are_not_words(documents):
     assert got == dict(rows[:5]) | {5: "end 5"}
 
 
+def test_runs_of_all_lengths_are_named_by_the_same_joins(documents, monkeypatch):
+    plans, keep = {}, line_runs.stored
+
+    def watched(df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return keep(df, label)
+
+    monkeypatch.setattr(line_runs, "stored", watched)
+    passage = "\n".join(f"line {i} of it" for i in range(20))
+    runs = line_runs.repeated_line_runs(documents([(1, passage), (2, passage)]).select("doc_id", "text"), min_words=50)
+    assert runs.count() > 0
+    assert plans["runs"].count("Join ") == 2
+
+
 def test_empty_table(documents):
     assert without_repeated_runs(documents([])).count() == 0
